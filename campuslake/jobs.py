@@ -8,7 +8,7 @@ parameters (most take ``as_of``).  Run one from the command line with
 
 from __future__ import annotations
 
-from campuslake.plans import calendar, enrolments, learners
+from campuslake.plans import calendar, enrolments, learners, teaching, timetable
 
 JOBS = {
     "current_academic_year": calendar.current_academic_year,
@@ -32,4 +32,27 @@ JOBS = {
     "orphan_course_enrolments": enrolments.orphan_course_enrolments,
     "aim_catalogue_gaps": enrolments.aim_catalogue_gaps,
     "tlevel_missing_hours": enrolments.tlevel_missing_hours,
+    "current_teachers": teaching.current_teachers,
+    "staff_appointments": teaching.staff_appointments,
+    "staff_appointment_mismatches": teaching.staff_appointment_mismatches,
+    "current_teacher_classes": teaching.current_teacher_classes,
+    "current_activities": teaching.current_activities,
+    "teacher_activity_levels": teaching.teacher_activity_levels,
+    "level_group_activity_counts": teaching.level_group_activity_counts,
+    "teacher_class_activities": teaching.teacher_class_activities,
+    "teacher_class_activities_class_only": teaching.teacher_class_activities_class_only,
+    "teacher_class_load": teaching.teacher_class_load,
+    "week_pattern_expansion": timetable.week_pattern_expansion,
+    "week_pattern_reference_map": timetable.week_pattern_reference_map,
+    "activity_occurrences": timetable.activity_occurrences,
+    "activity_headcount": timetable.activity_headcount,
+    "activity_headcount_all_modules": timetable.activity_headcount_all_modules,
+    "slot_occurrence_match": timetable.slot_occurrence_match,
+    "slot_occurrence_match_half_open": timetable.slot_occurrence_match_half_open,
+    "teacher_timetable_refresh": timetable.teacher_timetable_refresh,
+    "staff_week_timetable": timetable.staff_week_timetable,
+    "teacher_weekly_hours": timetable.teacher_weekly_hours,
+    "teacher_clashes": timetable.teacher_clashes,
+    "slot_utilisation": timetable.slot_utilisation,
+    "learner_weekly_timetable": timetable.learner_weekly_timetable,
 }
