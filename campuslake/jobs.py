@@ -8,7 +8,7 @@ parameters (most take ``as_of``).  Run one from the command line with
 
 from __future__ import annotations
 
-from campuslake.plans import calendar, enrolments, learners, teaching, timetable
+from campuslake.plans import analytics, calendar, enrolments, learners, quality, teaching, timetable
 
 JOBS = {
     "current_academic_year": calendar.current_academic_year,
@@ -55,4 +55,19 @@ JOBS = {
     "teacher_clashes": timetable.teacher_clashes,
     "slot_utilisation": timetable.slot_utilisation,
     "learner_weekly_timetable": timetable.learner_weekly_timetable,
+    "input_key_check": quality.input_key_check,
+    "enrolment_quarantine": quality.enrolment_quarantine,
+    "status_transitions": quality.status_transitions,
+    "unknown_codes_report": quality.unknown_codes_report,
+    "unknown_activity_staff": quality.unknown_activity_staff,
+    "module_headcount": analytics.module_headcount,
+    "approx_module_headcount": analytics.approx_module_headcount,
+    "programme_enrolment_summary": analytics.programme_enrolment_summary,
+    "withdrawal_rate_by_level": analytics.withdrawal_rate_by_level,
+    "planned_hours_by_programme": analytics.planned_hours_by_programme,
+    "planned_hours_quantiles": analytics.planned_hours_quantiles,
+    "programme_course_map": analytics.programme_course_map,
+    "application_conversion": analytics.application_conversion,
+    "modules_without_activities": analytics.modules_without_activities,
+    "co_teaching_groups": analytics.co_teaching_groups,
 }
