@@ -8,9 +8,10 @@ parameters (most take ``as_of``).  Run one from the command line with
 
 from __future__ import annotations
 
-from campuslake.plans import analytics, calendar, enrolments, learners, quality, teaching, timetable
+from campuslake.plans import analytics, calendar, enrolments, learners, quality, report, teaching, timetable
 
 JOBS = {
+    "learner_enrolment_report": report.learner_enrolment_report,
     "current_academic_year": calendar.current_academic_year,
     "planning_horizon": calendar.planning_horizon,
     "learner_cohort": learners.learner_cohort,

@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 def code_domain(codes: DataFrame, domain: str, name: str = "vc_name") -> DataFrame:
     """The ``(vc_code, vc_name)`` pairs of one domain.
 
-    Codes are keyed by ``(vc_domain, vc_code)``; repeated copies of a row are
-    collapsed so a lookup can never multiply rows.
+    Code lists are keyed by ``(vc_domain, vc_code)``, so a lookup never
+    multiplies rows and needs no de-duplication (which would cost a shuffle
+    per lookup).
     """
-    return (
-        codes.where(F.col("vc_domain") == F.lit(domain))
-        .select("vc_code", name)
-        .dropDuplicates(["vc_code"])
-    )
+    return codes.where(F.col("vc_domain") == F.lit(domain)).select("vc_code", name)
 
 
 def decode(df: DataFrame, codes: DataFrame, domain: str, code_col: str, out_col: str, name: str = "vc_name") -> DataFrame:

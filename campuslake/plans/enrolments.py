@@ -135,10 +135,8 @@ def with_learning_aims(ctx: RunContext, df: DataFrame) -> DataFrame:
     An aim counts as catalogued when it is a code of the ``learnaim`` list
     (exact match).  The awarding body comes from the programme's aim only.
     """
-    catalogue = (
-        ctx.tables.code_values.where(F.col("vc_domain") == F.lit("learnaim"))
-        .select("vc_code", "vc_name", "vc_extra")
-        .dropDuplicates(["vc_code"])
+    catalogue = ctx.tables.code_values.where(F.col("vc_domain") == F.lit("learnaim")).select(
+        "vc_code", "vc_name", "vc_extra"
     )
     pa = catalogue.select(
         F.col("vc_code").alias("_pa"), F.col("vc_name").alias("_pa_title"), F.col("vc_extra").alias("_pa_body")
