@@ -8,6 +8,7 @@ parameters (most take ``as_of``).  Run one from the command line with
 
 from __future__ import annotations
 
+from campuslake.streaming import enrolment_state
 from campuslake.plans import analytics, calendar, enrolments, learners, quality, report, teaching, timetable
 
 JOBS = {
@@ -71,4 +72,6 @@ JOBS = {
     "application_conversion": analytics.application_conversion,
     "modules_without_activities": analytics.modules_without_activities,
     "co_teaching_groups": analytics.co_teaching_groups,
+    "enrolment_change_stream": enrolment_state.enrolment_change_stream,
+    "live_module_headcount_stream": enrolment_state.live_module_headcount_stream,
 }
