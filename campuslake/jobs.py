@@ -9,7 +9,7 @@ parameters (most take ``as_of``).  Run one from the command line with
 from __future__ import annotations
 
 from campuslake.streaming import enrolment_state
-from campuslake.plans import analytics, calendar, enrolments, learners, quality, report, teaching, timetable
+from campuslake.plans import analytics, calendar, enrolments, learners, quality, report, risk, teaching, timetable
 
 JOBS = {
     "learner_enrolment_report": report.learner_enrolment_report,
@@ -72,6 +72,7 @@ JOBS = {
     "application_conversion": analytics.application_conversion,
     "modules_without_activities": analytics.modules_without_activities,
     "co_teaching_groups": analytics.co_teaching_groups,
+    "withdrawal_risk_model": risk.withdrawal_risk_model,
     "enrolment_change_stream": enrolment_state.enrolment_change_stream,
     "live_module_headcount_stream": enrolment_state.live_module_headcount_stream,
 }
