@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from campuslake.functions.dates import DEFAULT_AS_OF, as_of_literal, as_of_value, ts_literal
 from campuslake.operators.versions import latest_version
 from campuslake.plans.calendar import YearContext, current_year
+from campuslake.sources.sinks import read_published
 from campuslake.sources.tables import Tables
 
 
@@ -19,10 +20,11 @@ class RunContext:
     per run and shared by every part of a job.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, enrolment_state: str | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.as_of_value = as_of_value(as_of)
+        self.enrolment_state = enrolment_state
 
     @property
     def as_of(self) -> Column:
@@ -47,5 +49,11 @@ class RunContext:
 
     @cached_property
     def enrolments(self) -> DataFrame:
-        """Enrolments in their current state: per ``e_id`` the latest version."""
+        """Enrolments in their current state: per ``e_id`` the latest version.
+
+        Read from a published state table when the run names one (see
+        ``enrolment_current_state``), otherwise collapsed from the extract.
+        """
+        if self.enrolment_state is not None:
+            return read_published(self.spark, self.enrolment_state)
         return latest_version(self.tables.enrolments, "e_id", "e_modified")

@@ -12,7 +12,10 @@ from campuslake.operators.periods import assign_period
 from campuslake.plans.calendar import autumn_rows
 from campuslake.plans.context import RunContext
 from campuslake.plans.learners import cohort_learners, first_programme_year_frame
+from campuslake.operators.versions import latest_version, merge_versions
 from campuslake.sources.schemas import SCHEMAS
+from campuslake.sources.sinks import latest_run, publish, read_published, table_location
+from campuslake.sources.tables import read_table
 
 ENROLMENT_COLUMNS = SCHEMAS["enrolments"].names
 T_LEVEL = "TL"
@@ -27,9 +30,40 @@ HOUR_COLUMNS = [
 ]
 
 
-def enrolment_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per enrolment: its latest version in the extract."""
-    return RunContext(spark, root).enrolments.select(*ENROLMENT_COLUMNS)
+def current_state_frame(ctx: RunContext) -> DataFrame:
+    return ctx.enrolments.select(*ENROLMENT_COLUMNS)
+
+
+def write_enrolment_state(spark: SparkSession, root: str, target: str) -> str:
+    """Collapse the extract in ``root`` and publish it as the state table at ``target``."""
+    return publish(current_state_frame(RunContext(spark, root)), target)
+
+
+def merge_enrolment_extract(spark: SparkSession, extract: str, target: str) -> str:
+    """Merge a later extract (a Parquet file or folder) into the state table at ``target``.
+
+    Per ``e_id`` the newer ``e_modified`` wins, unseen enrolments are
+    inserted and nothing is deleted; the merged state is published as a
+    new version, so the previous one stays readable until it is complete.
+    Merging is idempotent and order-free.
+    """
+    later = read_table(spark, extract, "enrolments")
+    if latest_run(spark, target) is None:
+        merged = latest_version(later, "e_id", "e_modified")
+    else:
+        merged = merge_versions(read_published(spark, target).select(*ENROLMENT_COLUMNS), later, "e_id", "e_modified")
+    return publish(merged.select(*ENROLMENT_COLUMNS), target)
+
+
+def enrolment_current_state(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One current row per enrolment (its latest version), written as a table and read back.
+
+    ``target`` defaults to ``enrolment_current_state`` under the session's
+    warehouse folder; each run publishes a new version there.
+    """
+    target = target or table_location(spark, "enrolment_current_state")
+    write_enrolment_state(spark, root, target)
+    return read_published(spark, target).select(*ENROLMENT_COLUMNS)
 
 
 def enrolment_academic_year_frame(ctx: RunContext) -> DataFrame:

@@ -9,6 +9,7 @@ from campuslake.functions.dates import DEFAULT_AS_OF
 from campuslake.operators.codes import code_domain
 from campuslake.plans.calendar import current_year_rows
 from campuslake.plans.context import RunContext
+from campuslake.sources.sinks import publish, read_published, table_location
 
 TEACHER_GRADE = "TE"
 
@@ -158,9 +159,15 @@ def teacher_activity_levels_frame(ctx: RunContext) -> DataFrame:
     )
 
 
-def teacher_activity_levels(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Current teachers' unfinished activities starting this year, with class, level group and programme year."""
-    return teacher_activity_levels_frame(RunContext(spark, root, as_of))
+def teacher_activity_levels(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Current teachers' unfinished activities starting this year, with class, level group and programme year.
+
+    The listing is published at ``target`` (default ``teacher_activity_levels``
+    under the session's warehouse folder) and returned as written.
+    """
+    target = target or table_location(spark, "teacher_activity_levels")
+    publish(teacher_activity_levels_frame(RunContext(spark, root, as_of)), target)
+    return read_published(spark, target)
 
 
 def level_group_activity_counts_frame(ctx: RunContext) -> DataFrame:
@@ -210,9 +217,15 @@ def class_activity_pairs(ctx: RunContext, class_only: bool = False) -> DataFrame
     )
 
 
-def teacher_class_activities(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each in-progress class assignment paired with every in-progress activity of its teacher."""
-    return class_activity_pairs(RunContext(spark, root, as_of))
+def teacher_class_activities(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+    """Each in-progress class assignment paired with every in-progress activity of its teacher.
+
+    The listing is published at ``target`` (default ``teacher_class_activities``
+    under the session's warehouse folder) and returned as written.
+    """
+    target = target or table_location(spark, "teacher_class_activities")
+    publish(class_activity_pairs(RunContext(spark, root, as_of)), target)
+    return read_published(spark, target)
 
 
 def teacher_class_activities_class_only(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -7,7 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from campuslake.plans.enrolments import enrolment_current_state
+from campuslake.plans.enrolments import enrolment_current_state, merge_enrolment_extract
+from campuslake.sources.sinks import read_published
 from campuslake.streaming import enrolment_state as es
 from tests.conftest import data_path
 
@@ -56,3 +57,19 @@ def test_module_headcount_stream_matches_batch_counts(spark):
         .agg(F.count_distinct("e_student").alias("learners"))
     )
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_merging_later_extracts_matches_one_pass(spark):
+    root = data_path("odd")
+    work = tempfile.mkdtemp(prefix="merge-")
+    src = spark.read.parquet(f"{root}/enrolments.parquet").withColumn("_r", F.rand(1))
+    src.where("_r >= 0.5").drop("_r").coalesce(1).write.parquet(f"{work}/later")
+    src.where("_r < 0.5").drop("_r").coalesce(1).write.parquet(f"{work}/earlier")
+    target = f"{work}/state"
+    merge_enrolment_extract(spark, f"{work}/later", target)
+    merge_enrolment_extract(spark, f"{work}/earlier", target)
+    expected = enrolment_current_state(spark, root, target=f"{work}/one_pass")
+    state = read_published(spark, target)
+    assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
+    merge_enrolment_extract(spark, f"{work}/earlier", target)
+    assert read_published(spark, target).exceptAll(expected).count() == 0
