@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslake.functions.dates import DEFAULT_AS_OF, age_at, days_between
@@ -121,27 +121,31 @@ def learner_cohort(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataF
     return cohort_frame(RunContext(spark, root, as_of))
 
 
+def has_current_address(ctx: RunContext) -> Column:
+    """The learner's recorded address is current (not ended before ``as_of``)."""
+    return F.col("p_personaddress").isNotNull() & (F.col("a_end").isNull() | (F.col("a_end") >= ctx.as_of))
+
+
 def current_address(ctx: RunContext, learners: DataFrame) -> DataFrame:
-    """Learners whose recorded address is current (not ended before ``as_of``)."""
-    return learners.where(
-        F.col("p_personaddress").isNotNull() & (F.col("a_end").isNull() | (F.col("a_end") >= ctx.as_of))
-    )
+    """Learners whose recorded address is current."""
+    return learners.where(has_current_address(ctx))
 
 
-def time_at_address_frame(ctx: RunContext) -> DataFrame:
-    """Days at the current address: from its start, else from its earliest insert time.
+def days_at_address(ctx: RunContext) -> Column:
+    """Days at the address: from its start, else from its earliest insert time.
 
     The largest day count over the insert times is the count from the
     earliest one; ``array_min`` skips NULL elements, and a learner with no
     start and no insert time gets NULL.
     """
-    df = current_address(ctx, cohort_learners(ctx))
     since = F.coalesce(F.col("a_start"), F.array_min(F.col("a_audit_inserts")))
+    return days_between(since, ctx.as_of)
+
+
+def time_at_address_frame(ctx: RunContext) -> DataFrame:
+    df = current_address(ctx, cohort_learners(ctx))
     return df.select(
-        F.col("student_id").alias("StudentID"),
-        "a_name",
-        "a_reference",
-        days_between(since, ctx.as_of).alias("TimeAtAddress"),
+        F.col("student_id").alias("StudentID"), "a_name", "a_reference", days_at_address(ctx).alias("TimeAtAddress")
     )
 
 
@@ -239,9 +243,14 @@ def application_answers_frame(ctx: RunContext, cohort: DataFrame | None = None)
     cohort repeats their records, as the enrolment form does.
     """
     cohort = cohort if cohort is not None else cohort_learners(ctx)
-    codes = ctx.tables.code_values
     aa = ctx.tables.learner_custom.where(F.col("sc_type") == F.lit("AddApp"))
     aa = aa.join(cohort.select(F.col("student_id").alias("sc_customstudent")), "sc_customstudent")
+    return decode_answers(ctx, aa)
+
+
+def decode_answers(ctx: RunContext, aa: DataFrame) -> DataFrame:
+    """Decode ``AddApp`` custom records into the form's answer columns."""
+    codes = ctx.tables.code_values
     for n in (1, 5, 6, 7, 8):
         aa = decode(aa, codes, f"studentcode{n}", f"sc_code{n}", f"Custom Code {n}")
     return aa.select(
@@ -260,15 +269,17 @@ def application_answers(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
     return application_answers_frame(RunContext(spark, root, as_of))
 
 
-def first_programme_year_frame(ctx: RunContext) -> DataFrame:
+def first_programme_year_frame(ctx: RunContext, cohort_only: bool = True) -> DataFrame:
     """Earliest academic year of each cohort learner's current programme enrolments.
 
     Only current (status ``'1'``) programme enrolments count; each is placed
     in every academic year whose dates hold its start.  Learners without
-    such an enrolment get no row.
+    such an enrolment get no row.  ``cohort_only=False`` skips the cohort
+    restriction for callers that join the result to cohort rows anyway.
     """
     pr = ctx.enrolments.where((F.col("e_type") == F.lit("PR")) & (F.col("e_status") == F.lit("1")))
-    pr = pr.join(cohort_learners(ctx).select(F.col("student_id").alias("e_student")), "e_student", "left_semi")
+    if cohort_only:
+        pr = pr.join(cohort_learners(ctx).select(F.col("student_id").alias("e_student")), "e_student", "left_semi")
     years = autumn_rows(ctx.tables).select("ay_startyear", "ay_start", "ay_end")
     placed = assign_period(pr.select("e_student", "e_start"), "e_start", years)
     return (

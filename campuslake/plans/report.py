@@ -9,11 +9,13 @@ from campuslake.functions.dates import DEFAULT_AS_OF
 from campuslake.plans.context import RunContext
 from campuslake.plans.enrolments import course_rows_with_hours, study_year_hours
 from campuslake.plans.learners import (
-    application_answers_frame,
     cohort_rows,
     contacts_projection,
+    current_periodic,
+    days_at_address,
+    decode_answers,
     first_programme_year_frame,
-    time_at_address_frame,
+    has_current_address,
     with_demographics,
 )
 
@@ -47,7 +49,9 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
     applications multiply a learner's rows, exactly as the form does.
 
     Every join is on the learner id, so Spark shuffles each input once by
-    that key and the chain of joins reuses the partitioning.
+    that key and the chain of joins reuses the partitioning.  Columns held
+    on the learner's own row (contacts, time at address) are computed on
+    the cohort rows rather than joined back.
     """
     rows = cohort_rows(ctx)
     if student_reference is not None:
@@ -71,11 +75,19 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
         F.col("previous_school").alias("PreviousSchoolName"),
         F.col("dob").alias("DateOfBirth"),
         "Age",
+        F.when(has_current_address(ctx), days_at_address(ctx)).alias("TimeAtAddress"),
         *contacts_projection(learners),
     )
-    first = first_programme_year_frame(ctx).select("StudentID", "startYear", "student_offset")
-    answers = application_answers_frame(ctx, rows).drop("aa_custom_id")
-    address = time_at_address_frame(ctx).select("StudentID", "TimeAtAddress")
+    first = first_programme_year_frame(ctx, cohort_only=False).select("StudentID", "startYear", "student_offset")
+    # Each answer record repeats once per cohort row of its learner before it
+    # meets those rows, as on the form; the repeat count comes from the
+    # funding records, so the learner table is read only once.
+    records = current_periodic(ctx).groupBy(F.col("spi_student").alias("sc_customstudent")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    addapp = ctx.tables.learner_custom.where(F.col("sc_type") == F.lit("AddApp")).join(records, "sc_customstudent")
+    addapp = addapp.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
+    answers = decode_answers(ctx, addapp).drop("aa_custom_id")
     courses = course_rows_with_hours(ctx).drop("course_enrolment_id", "programme_enrolment_id", "course_year", "enrolment_days")
     year = ctx.year.ay_startyear
     prefix = f"{year:04d}" if year is not None else None
@@ -89,7 +101,6 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
     df = (
         projected.join(first, "StudentID")
         .join(answers, "StudentID", "left")
-        .join(address, "StudentID", "left")
         .join(courses, "StudentID", "left")
         .join(applications, "StudentID", "left")
     )
