@@ -47,7 +47,7 @@ def merge_enrolment_extract(spark: SparkSession, extract: str, target: str) -> s
     new version, so the previous one stays readable until it is complete.
     Merging is idempotent and order-free.
     """
-    later = read_table(spark, extract, "enrolments")
+    later = read_table(spark, extract, "enrolments", strict=True)
     if latest_run(spark, target) is None:
         merged = latest_version(later, "e_id", "e_modified")
     else:

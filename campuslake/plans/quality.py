@@ -61,8 +61,8 @@ def input_key_check_frame(tables: Tables) -> DataFrame:
 
 
 def input_key_check(spark: SparkSession, root: str) -> DataFrame:
-    """Every input read with its declared schema; duplicate or missing keys reported."""
-    return input_key_check_frame(Tables(spark, root))
+    """Every input checked against its declared schema; duplicate or missing keys reported."""
+    return input_key_check_frame(Tables(spark, root, strict=True))
 
 
 QUARANTINE_REASONS = [

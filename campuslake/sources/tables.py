@@ -25,30 +25,35 @@ def schema_problems(name: str, df: DataFrame) -> list[str]:
     return problems
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one Parquet table and hold it to its declared schema.
-
-    The file's own schema is compared with the declaration (column names
-    and types; nullability is not enforced by Parquet), and the read is
-    refused on any difference.  The result has the declared column order.
+def read_table(spark: SparkSession, path: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one Parquet table with its declared schema.
+
+    Reads use the declaration directly, so no schema-inference job runs and
+    Spark fails the scan if a file stores a column with an incompatible
+    type.  With ``strict`` the file's own schema is first compared with the
+    declaration (names and types; Parquet does not enforce nullability) and
+    the read is refused on any difference, including missing or extra
+    columns.
     """
-    df = spark.read.parquet(path)
-    problems = schema_problems(name, df)
-    if problems:
-        raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
-    return df.select(*SCHEMAS[name].names)
+    if strict:
+        problems = schema_problems(name, spark.read.parquet(path))
+        if problems:
+            raise SchemaMismatch(f"{name} at {path}: " + "; ".join(problems))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
     """The input tables of one extract folder, each read once per job.
 
     ``root`` holds one ``<name>.parquet`` per table.  Tables are read lazily
-    and every read is schema-checked, so a job touches only what it needs.
+    with their declared schemas, so a job touches only what it needs; with
+    ``strict`` every file's schema is checked against the declaration first.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, strict: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.strict = strict
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -58,7 +63,7 @@ class Tables:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.path(name), name)
+            self._frames[name] = read_table(self.spark, self.path(name), name, self.strict)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -247,4 +247,4 @@ def test_tables_reject_drifted_schema(spark):
     root = folder()
     spark.createDataFrame([(1, "x")], "m_id long, m_reference string").write.parquet(os.path.join(root, "modules.parquet"))
     with pytest.raises(SchemaMismatch, match="missing column m_name"):
-        Tables(spark, root).modules
+        Tables(spark, root, strict=True).modules
