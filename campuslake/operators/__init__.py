@@ -6,6 +6,7 @@ from campuslake.operators.intervals import OVERLAP_RULES, half_open_overlap, slo
 from campuslake.operators.keys import KeyViolation, key_violations, null_key_rows, require_key
 from campuslake.operators.periods import assign_period
 from campuslake.operators.recurrence import academic_year_of, expand_week_pattern, pattern_anchor
+from campuslake.operators.updates import update_from
 from campuslake.operators.versions import latest_version, merge_versions
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "slot_matches",
     "three_branch_overlap",
     "unknown_codes",
+    "update_from",
 ]

@@ -210,16 +210,21 @@ def learner_contacts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return learner_contacts_frame(RunContext(spark, root, as_of))
 
 
-def applications_frame(ctx: RunContext) -> DataFrame:
+def applications_frame(ctx: RunContext, reference_pattern: str | None = None) -> DataFrame:
     """Application records of cohort learners for the current year.
 
     An application belongs to the year its reference starts with, written
-    as four digits (``'2025/…'`` for 2025); the match is exact.
+    as four digits (``'2025/…'`` for 2025); the match is exact.  A caller
+    may give its own ``LIKE`` pattern for the references instead.
     """
-    year = ctx.year.ay_startyear
-    prefix = f"{year:04d}" if year is not None else None
     custom = ctx.tables.learner_custom
-    apps = custom.where((F.col("sc_type") == F.lit("App")) & F.col("sc_reference1").startswith(F.lit(prefix)))
+    if reference_pattern is not None:
+        matches = F.col("sc_reference1").like(reference_pattern)
+    else:
+        year = ctx.year.ay_startyear
+        prefix = f"{year:04d}" if year is not None else None
+        matches = F.col("sc_reference1").startswith(F.lit(prefix))
+    apps = custom.where((F.col("sc_type") == F.lit("App")) & matches)
     learners = cohort_learners(ctx).select(F.col("student_id").alias("sc_customstudent"))
     return apps.join(learners, "sc_customstudent", "left_semi").select(
         F.col("sc_customstudent").alias("StudentID"),
@@ -228,9 +233,11 @@ def applications_frame(ctx: RunContext) -> DataFrame:
     )
 
 
-def current_applications(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def current_applications(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, reference_pattern: str | None = None
+) -> DataFrame:
     """Each cohort learner's applications for the current academic year."""
-    return applications_frame(RunContext(spark, root, as_of))
+    return applications_frame(RunContext(spark, root, as_of), reference_pattern)
 
 
 def application_answers_frame(ctx: RunContext, cohort: DataFrame | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from campuslake.functions.text import concat_strict
 from campuslake.operators.intervals import slot_matches
 from campuslake.operators.keys import require_key
 from campuslake.operators.recurrence import academic_year_of, expand_week_pattern
+from campuslake.operators.updates import update_from
 from campuslake.plans.calendar import Horizon, horizon
 from campuslake.plans.context import RunContext
 from campuslake.sources.sinks import checkpoint_root, latest_run, publish, read_published, table_location
@@ -214,12 +215,12 @@ def slot_occurrence_match_half_open(spark: SparkSession, root: str, as_of=DEFAUL
     return slot_match_frame(ctx, horizon_occurrences(ctx), "half_open")
 
 
-def timetable_rows(ctx: RunContext, h: Horizon, occurrences: DataFrame, counts: DataFrame) -> DataFrame:
+def timetable_rows(ctx: RunContext, h: Horizon, occurrences: DataFrame) -> DataFrame:
     """The teacher-by-timeslot rows from this week on.
 
-    Matched slots gain the teaching link, activity, each taught module, the
-    staff names and the class size; unmatched slots keep only their four
-    slot columns.
+    ``occurrences`` carry their class size (``no_of_students``).  Matched
+    slots gain the teaching link, activity, each taught module and the
+    staff names; unmatched slots keep only their four slot columns.
     """
     slots = ctx.tables.lesson_slots.where(F.col("start_of_week") >= date_literal(h.start_of_week))
     slot_cols = [*SLOT_COLUMNS, "week_number", "day_of_week"]
@@ -234,13 +235,11 @@ def timetable_rows(ctx: RunContext, h: Horizon, occurrences: DataFrame, counts:
         F.col("a_reference").alias("activity_ref"), "module_ids",
     )
     staff = ctx.tables.staff.select("staff_id", "preferred_name", "surname", "staff_reference")
-    sizes = counts.select("activity_id", "no_of_students")
     df = (
         matched.join(links, ["activity_id", "staff_id"], "left")
         .join(acts, "activity_id", "left")
         .withColumn("module_id", F.explode_outer("module_ids"))
         .join(staff, "staff_id", "left")
-        .join(sizes, "activity_id", "left")
     )
     return df.select(
         concat_strict(
@@ -284,7 +283,10 @@ def build_timetable(ctx: RunContext) -> DataFrame:
     occ = occurrences_frame(ctx, h).checkpoint()
     require_key(occ, OCCURRENCE_KEY, "activity occurrences")
     counts = activity_headcount_frame(ctx, occ)
-    return timetable_rows(ctx, h, occ, counts)
+    sized = update_from(
+        occ.withColumn("no_of_students", F.lit(None).cast("int")), counts, ["activity_id"], {"no_of_students": "no_of_students"}
+    )
+    return timetable_rows(ctx, h, sized)
 
 
 def refresh_teacher_timetable(spark: SparkSession, root: str, target: str, as_of=DEFAULT_AS_OF) -> str:

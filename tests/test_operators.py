@@ -207,3 +207,12 @@ def test_bipartite_components_match_union_find(spark):
         groups.setdefault(find(("s", s)), set()).add(s)
     expected = {s: min(members) for members in groups.values() for s in members}
     assert got == expected
+
+
+def test_update_from_overwrites_matched_rows_only(spark):
+    target = spark.createDataFrame([(1, 5), (2, 6), (3, 7)], "k long, v int")
+    source = spark.createDataFrame([(1, 50), (2, None)], "k long, v int")
+    from campuslake.operators import update_from
+
+    got = sorted(tuple(r) for r in update_from(target, source, ["k"], {"v": "v"}).collect())
+    assert got == [(1, 50), (2, None), (3, 7)]
