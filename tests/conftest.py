@@ -50,6 +50,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 

@@ -17,7 +17,9 @@ from campuslake.plans.enrolments import study_year_hours
 from campuslake.plans.timetable import RefreshRefused
 from campuslake.sources.sinks import read_published
 from campuslake.sources.tables import SchemaMismatch, Tables
+from campuslake.plans.sql import statement
 from tests.builders import T, calendar_rows, hours, week_slots, write_extract
+from tests.conftest import assert_same_rows, duck
 
 AS_OF = "2025-11-12 12:00:00"
 
@@ -248,3 +250,11 @@ def test_tables_reject_drifted_schema(spark):
     spark.createDataFrame([(1, "x")], "m_id long, m_reference string").write.parquet(os.path.join(root, "modules.parquet"))
     with pytest.raises(SchemaMismatch, match="missing column m_name"):
         Tables(spark, root, strict=True).modules
+
+
+def test_timetable_chain_matches_statements(spark):
+    root = teaching_extract(spark)
+    con = duck(root)
+    assert_same_rows(timetable.activity_occurrences(spark, root, AS_OF), con, statement("activity_occurrences"))
+    refreshed = timetable.teacher_timetable_refresh(spark, root, AS_OF, target=os.path.join(folder(), "t"))
+    assert_same_rows(refreshed, con, statement("teacher_timetable_refresh"))
