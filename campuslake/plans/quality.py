@@ -25,27 +25,26 @@ def _key_text(df: DataFrame, column: str) -> Column:
 def key_problems(name: str, df: DataFrame) -> DataFrame:
     """Repeated and missing keys of one table.
 
-    One row per key value held by two or more distinct rows (identical
-    rows count once), and one row (``key_value`` NULL) counting the rows
-    with a NULL key column.  Distinct rows are found with one shuffle on
-    all columns; counting per key then aggregates partially per task.
+    Rows are first counted per distinct row (partial counts in every task,
+    one shuffle on all columns), then per key (one shuffle on the key).  A
+    key held by two or more distinct rows is reported with their number;
+    rows with a NULL key column come out of the same pass and are summed
+    into one row per table with ``key_value`` NULL.
     """
     key = list(KEYS[name])
     text = F.concat_ws("|", *[_key_text(df, k) for k in key])
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    repeats = (
-        df.where(~has_null)
-        .distinct()
+    per_key = (
+        df.groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
         .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") >= 2)
-        .select(F.lit(name).alias("table_name"), text.alias("key_value"), "rows")
+        .agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_copies").alias("_rows"))
     )
-    nulls = (
-        df.where(has_null)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 0)
-        .select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("key_value"), "rows")
+    repeats = per_key.where(~has_null & (F.col("_distinct") >= 2)).select(
+        F.lit(name).alias("table_name"), text.alias("key_value"), F.col("_distinct").alias("rows")
+    )
+    nulls = per_key.where(has_null).select(
+        F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("key_value"), F.col("_rows").alias("rows")
     )
     return repeats.unionByName(nulls)
 
@@ -53,11 +52,13 @@ def key_problems(name: str, df: DataFrame) -> DataFrame:
 def input_key_check_frame(tables: Tables) -> DataFrame:
     """Key violations of every keyed input, as one union of per-table checks.
 
-    Reading each table through ``Tables`` rejects any file whose columns or
-    types differ from the declaration before a single row is counted.
+    Reading each table through strict ``Tables`` rejects any file whose
+    columns or types differ from the declaration before a row is counted.
+    The NULL-key counts of a table are summed in a final aggregate over at
+    most one row per NULL-key group.
     """
-    checks = [key_problems(name, tables[name]) for name in KEYS]
-    return reduce(DataFrame.unionByName, checks)
+    checks = reduce(DataFrame.unionByName, [key_problems(name, tables[name]) for name in KEYS])
+    return checks.groupBy("table_name", "key_value").agg(F.sum("rows").cast("long").alias("rows"))
 
 
 def input_key_check(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -64,13 +65,19 @@ def withdrawal_pipeline() -> Pipeline:
             StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
             VectorAssembler(inputCols=[*encoded, *NUMERIC], outputCol="features"),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01, standardization=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01, standardization=True),
         ]
     )
 
 
 def fit_withdrawal_model(train: DataFrame) -> PipelineModel:
-    return withdrawal_pipeline().fit(train)
+    """Fit the pipeline; the training rows are kept in memory (spilling to disk)
+    for the fit's several passes and released as soon as it ends."""
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return withdrawal_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def risk_of(model: PipelineModel, rows: DataFrame) -> DataFrame:
