@@ -22,7 +22,11 @@ def main() -> None:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args()
-    spark = SparkSession.builder.appName(f"campuslake {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"campuslake {args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     job = JOBS[args.job]
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(job).parameters:
