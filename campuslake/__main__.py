@@ -9,9 +9,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from campuslake.jobs import JOBS
+from campuslake.session import build_session
 
 
 def main() -> None:
@@ -22,11 +21,7 @@ def main() -> None:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--rows", type=int, default=20)
     args = parser.parse_args()
-    spark = (
-        SparkSession.builder.appName(f"campuslake {args.job}")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = build_session(f"campuslake {args.job}")
     job = JOBS[args.job]
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(job).parameters:

@@ -125,8 +125,10 @@ def course_enrolment_detail(ctx: RunContext) -> DataFrame:
         .join(_module(ctx, "P_"), F.col("p_e_module") == F.col("P_m_id"))
     )
     df = df.join(session_years, F.col("C_m_modulesession") == F.col("_session"), "left").drop("_session")
-    return df.withColumn("prog_offset", (F.col("prog_start_year") - F.col("course_year")).cast("int")).withColumn(
-        "enrolment_days", days_between(F.col("c_e_start"), F.col("c_e_end"))
+    return df.select(
+        "*",
+        (F.col("prog_start_year") - F.col("course_year")).cast("int").alias("prog_offset"),
+        days_between(F.col("c_e_start"), F.col("c_e_end")).alias("enrolment_days"),
     )
 
 
@@ -177,16 +179,16 @@ def with_learning_aims(ctx: RunContext, df: DataFrame) -> DataFrame:
     )
     ca = catalogue.select(F.col("vc_code").alias("_ca"), F.col("vc_name").alias("_ca_title"))
     df = df.join(pa, F.col("p_ei_q02m02") == F.col("_pa"), "left").join(ca, F.col("c_ei_q02m02") == F.col("_ca"), "left")
-    return (
-        df.withColumn("A09Q02M02LearningAimReference", F.coalesce(F.col("_pa"), F.col("_ca")))
-        .withColumn("LearningAimAwardingOrganisationCode", F.col("_pa_body"))
-        .withColumn(
-            "LearningAimTitle",
-            F.when(F.col("_pa").isNotNull(), F.col("C_m_name")).otherwise(F.coalesce(F.col("_ca_title"), F.col("C_m_name"))),
-        )
-        .withColumn("ModuleName", F.coalesce(F.col("P_m_name"), F.col("C_m_name")))
-        .drop("_pa", "_pa_title", "_pa_body", "_ca", "_ca_title")
+    resolved = df.select(
+        "*",
+        F.coalesce(F.col("_pa"), F.col("_ca")).alias("A09Q02M02LearningAimReference"),
+        F.col("_pa_body").alias("LearningAimAwardingOrganisationCode"),
+        F.when(F.col("_pa").isNotNull(), F.col("C_m_name"))
+        .otherwise(F.coalesce(F.col("_ca_title"), F.col("C_m_name")))
+        .alias("LearningAimTitle"),
+        F.coalesce(F.col("P_m_name"), F.col("C_m_name")).alias("ModuleName"),
     )
+    return resolved.drop("_pa", "_pa_title", "_pa_body", "_ca", "_ca_title")
 
 
 LEARNING_AIM_COLUMNS = [
@@ -223,30 +225,24 @@ def with_planned_hours(ctx: RunContext, df: DataFrame) -> DataFrame:
     def pick(col: str) -> Column:
         return preferred_hours(F.col(f"P_{col}"), F.col(f"C_{col}"))
 
-    return (
-        df.withColumn(
-            "ILRPlannedLearningHours",
-            whole_hours(F.when(is_tl, t_hours).otherwise(zero_if_null(F.col("C_mi_ilrplanlearnhours")))),
-        )
-        .withColumn(
-            "PLHYear1",
-            whole_hours(
-                F.when(is_tl, F.when(F.col("prog_start_year") == this_year, t_hours).otherwise(F.lit(0))).otherwise(
-                    pick("mi_planlearnhoursyear1")
-                )
-            ),
-        )
-        .withColumn(
-            "PLHYear2",
-            whole_hours(
-                F.when(is_tl, F.when(F.col("prog_start_year") < this_year, t_hours).otherwise(F.lit(0))).otherwise(
-                    pick("mi_planlearnhoursyear2")
-                )
-            ),
-        )
-        .withColumn("ILRPlannedEmployabilityEnrichmentAndPastoralHours", whole_hours(F.col("P_mi_ilrplaneephours")))
-        .withColumn("EEPHoursYear1", whole_hours(pick("mi_planothhoursyear1")))
-        .withColumn("EEPHoursYear2", whole_hours(pick("mi_planothhoursyear2")))
+    return df.select(
+        "*",
+        whole_hours(F.when(is_tl, t_hours).otherwise(zero_if_null(F.col("C_mi_ilrplanlearnhours")))).alias(
+            "ILRPlannedLearningHours"
+        ),
+        whole_hours(
+            F.when(is_tl, F.when(F.col("prog_start_year") == this_year, t_hours).otherwise(F.lit(0))).otherwise(
+                pick("mi_planlearnhoursyear1")
+            )
+        ).alias("PLHYear1"),
+        whole_hours(
+            F.when(is_tl, F.when(F.col("prog_start_year") < this_year, t_hours).otherwise(F.lit(0))).otherwise(
+                pick("mi_planlearnhoursyear2")
+            )
+        ).alias("PLHYear2"),
+        whole_hours(F.col("P_mi_ilrplaneephours")).alias("ILRPlannedEmployabilityEnrichmentAndPastoralHours"),
+        whole_hours(pick("mi_planothhoursyear1")).alias("EEPHoursYear1"),
+        whole_hours(pick("mi_planothhoursyear2")).alias("EEPHoursYear2"),
     )
 
 
