@@ -23,7 +23,6 @@ def recommended_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
-        "spark.sql.optimizer.runtimeFilter.semiJoinReduction.enabled": "false",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
