@@ -116,8 +116,16 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
 
 
 def learner_enrolment_report(
-    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, student_reference: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of=DEFAULT_AS_OF,
+    student_reference: str | None = None,
+    enrolment_state: str | None = None,
 ) -> DataFrame:
-    """The learner enrolment form for every cohort learner (or one, by reference)."""
-    return learner_enrolment_report_frame(RunContext(spark, root, as_of), student_reference)
+    """The learner enrolment form for every cohort learner (or one, by reference).
+
+    ``enrolment_state`` names a published current-state table to read
+    enrolments from instead of collapsing the extract's versions.
+    """
+    return learner_enrolment_report_frame(RunContext(spark, root, as_of, enrolment_state), student_reference)
 

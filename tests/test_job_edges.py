@@ -258,3 +258,11 @@ def test_timetable_chain_matches_statements(spark):
     assert_same_rows(timetable.activity_occurrences(spark, root, AS_OF), con, statement("activity_occurrences"))
     refreshed = timetable.teacher_timetable_refresh(spark, root, AS_OF, target=os.path.join(folder(), "t"))
     assert_same_rows(refreshed, con, statement("teacher_timetable_refresh"))
+
+
+def test_report_reads_a_published_state_alike(spark, college):
+    target = os.path.join(folder(), "state")
+    enrolments.write_enrolment_state(spark, college, target)
+    from_state = report.learner_enrolment_report(spark, college, AS_OF, enrolment_state=target)
+    from_extract = report.learner_enrolment_report(spark, college, AS_OF)
+    assert Counter(from_state.collect()) == Counter(from_extract.collect())
