@@ -1,0 +1 @@
+"""Input schemas, schema-checked reading and safe publishing of result tables."""
