@@ -315,16 +315,20 @@ def staff_week_timetable(
     staff_reference: str | None = None,
     week_number: int | None = None,
     target: str | None = None,
+    refresh: bool = True,
 ) -> DataFrame:
     """One teacher's week as read from the refreshed timetable table.
 
-    The table at ``target`` is refreshed first when nothing is published
-    there yet.  Without a ``week_number`` the week of ``as_of`` is shown;
-    without a ``staff_reference`` the teacher with most lessons in that
-    week (smallest reference on ties).
+    The table at ``target`` (default: ``teacher_timetable`` under the
+    session's warehouse folder) is first refreshed from ``root``; with
+    ``refresh=False`` the table already published there is read as it is
+    (and refreshed only if nothing is published yet).  Without a
+    ``week_number`` the week of ``as_of`` is shown; without a
+    ``staff_reference`` the teacher with most lessons in that week
+    (smallest reference on ties).
     """
     target = target or table_location(spark, "teacher_timetable")
-    if latest_run(spark, target) is None:
+    if refresh or latest_run(spark, target) is None:
         refresh_teacher_timetable(spark, root, target, as_of)
     table = read_published(spark, target).select(*TIMETABLE_COLUMNS)
     if week_number is None:

@@ -266,3 +266,13 @@ def test_report_reads_a_published_state_alike(spark, college):
     from_state = report.learner_enrolment_report(spark, college, AS_OF, enrolment_state=target)
     from_extract = report.learner_enrolment_report(spark, college, AS_OF)
     assert Counter(from_state.collect()) == Counter(from_extract.collect())
+
+
+def test_staff_week_reads_the_refreshed_table(spark):
+    root = teaching_extract(spark)
+    target = os.path.join(folder(), "t")
+    week = timetable.staff_week_timetable(spark, root, AS_OF, target=target).collect()
+    assert week and {r.staff_reference for r in week} == {"T1"} and {r.week_number for r in week} == {16}
+    again = timetable.staff_week_timetable(spark, root, AS_OF, staff_reference="T1", week_number=17, target=target,
+                                           refresh=False).collect()
+    assert again and {r.week_number for r in again} == {17}
