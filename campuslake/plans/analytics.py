@@ -223,7 +223,7 @@ def co_teaching_groups_frame(tables: Tables) -> DataFrame:
     ``bipartite_components``), so an activity with many teachers never
     expands into all teacher pairs.  Links naming unknown staff are ignored.
     """
-    staff = tables.staff.select(F.col("staff_id").alias("sa_activitystaff")).distinct()
+    staff = tables.staff.select(F.col("staff_id").alias("sa_activitystaff"))
     links = tables.staff_activity.join(staff, "sa_activitystaff", "left_semi").select(
         F.col("sa_activitystaff").alias("staff_id"), F.col("sa_activity").alias("activity")
     )

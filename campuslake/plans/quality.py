@@ -200,13 +200,17 @@ def unknown_codes_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_activity_staff_frame(tables: Tables) -> DataFrame:
-    staff = tables.staff.select(F.col("staff_id").alias("sa_activitystaff"), F.lit(True).alias("_staff")).distinct()
-    acts = tables.activities.select(F.col("a_id").alias("sa_activity"), F.lit(True).alias("_activity")).distinct()
-    df = tables.staff_activity.join(staff, "sa_activitystaff", "left").join(acts, "sa_activity", "left")
-    problem = F.when(F.col("_staff").isNull(), "unknown_staff").when(F.col("_activity").isNull(), "unknown_activity")
-    return df.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(
-        "sa_id", "sa_activity", "sa_activitystaff", "problem"
+    """Links whose staff or activity is unknown, found with two anti-joins (no row can multiply)."""
+    links = tables.staff_activity
+    staff = tables.staff.select(F.col("staff_id").alias("sa_activitystaff"))
+    acts = tables.activities.select(F.col("a_id").alias("sa_activity"))
+    unknown_staff = links.join(staff, "sa_activitystaff", "left_anti").withColumn("problem", F.lit("unknown_staff"))
+    unknown_activity = (
+        links.join(staff, "sa_activitystaff", "left_semi")
+        .join(acts, "sa_activity", "left_anti")
+        .withColumn("problem", F.lit("unknown_activity"))
     )
+    return unknown_staff.unionByName(unknown_activity).select("sa_id", "sa_activity", "sa_activitystaff", "problem")
 
 
 def unknown_activity_staff(spark: SparkSession, root: str) -> DataFrame:

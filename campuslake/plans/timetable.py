@@ -92,7 +92,7 @@ def occurrences_frame(ctx: RunContext, h: Horizon) -> DataFrame:
         & (F.col("a_start") <= ts_literal(h.to_date))
     )
     dated = expand_week_pattern(acts.select("a_id", "a_start", "a_end", "a_weekpattern"))
-    staff = ctx.tables.staff.select(F.col("staff_id").alias("sa_activitystaff")).distinct()
+    staff = ctx.tables.staff.select(F.col("staff_id").alias("sa_activitystaff"))
     links = ctx.tables.staff_activity.join(staff, "sa_activitystaff", "left_semi")
     return dated.join(links, F.col("a_id") == F.col("sa_activity")).select(
         F.col("a_id").alias("activity_id"),

@@ -276,3 +276,15 @@ def test_staff_week_reads_the_refreshed_table(spark):
     again = timetable.staff_week_timetable(spark, root, AS_OF, staff_reference="T1", week_number=17, target=target,
                                            refresh=False).collect()
     assert again and {r.week_number for r in again} == {17}
+
+
+def test_unknown_teaching_links(spark):
+    links = [
+        dict(sa_id=1, sa_activity=50, sa_activitystaff=1),
+        dict(sa_id=2, sa_activity=60, sa_activitystaff=99),  # unknown teacher
+        dict(sa_id=3, sa_activity=77, sa_activitystaff=1),  # unknown activity
+        dict(sa_id=4, sa_activity=77, sa_activitystaff=98),  # both unknown: reported as unknown staff
+    ]
+    root = teaching_extract(spark, links=links)
+    got = {r.sa_id: r.problem for r in quality.unknown_activity_staff(spark, root).collect()}
+    assert got == {2: "unknown_staff", 3: "unknown_activity", 4: "unknown_staff"}
