@@ -171,7 +171,7 @@ def missing_address_dates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     return missing_address_dates_frame(RunContext(spark, root, as_of))
 
 
-def contacts_projection(df: DataFrame) -> list:
+def contacts_columns() -> list:
     """Columns for the label, conviction defaults, address, phones and next of kin."""
     def nok(prefix: str, label: str) -> list:
         return [
@@ -202,7 +202,7 @@ def contacts_projection(df: DataFrame) -> list:
 
 def learner_contacts_frame(ctx: RunContext) -> DataFrame:
     df = cohort_learners(ctx)
-    return df.select(F.col("student_id").alias("StudentID"), *contacts_projection(df))
+    return df.select(F.col("student_id").alias("StudentID"), *contacts_columns())
 
 
 def learner_contacts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ from campuslake.plans.context import RunContext
 from campuslake.plans.enrolments import course_rows_with_hours, study_year_hours
 from campuslake.plans.learners import (
     cohort_rows,
-    contacts_projection,
+    contacts_columns,
     current_periodic,
     days_at_address,
     decode_answers,
@@ -76,7 +76,7 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
         F.col("dob").alias("DateOfBirth"),
         "Age",
         F.when(has_current_address(ctx), days_at_address(ctx)).alias("TimeAtAddress"),
-        *contacts_projection(learners),
+        *contacts_columns(),
     )
     first = first_programme_year_frame(ctx, cohort_only=False).select("StudentID", "startYear", "student_offset")
     # Each answer record repeats once per cohort row of its learner before it
