@@ -161,9 +161,11 @@ def update_module_counts(spark: SparkSession, batch: DataFrame, target: str, bat
     """
     state_target = f"{target}/state"
     batch = batch.select(*ENROLMENT_SCHEMA.names)
-    before = current_state(spark, state_target, before_batch=batch_id)
     changed = batch.select(KEY).distinct()
-    left = before.join(changed, KEY, "left_semi").select("e_module")
+    # Collapsing is per enrolment, so only the batch's enrolments need their
+    # earlier versions collapsed to find the modules they leave.
+    earlier = state_versions(spark, state_target, before_batch=batch_id).join(changed, KEY, "left_semi")
+    left = latest_version(earlier, KEY, VERSION).select("e_module")
     affected = left.unionByName(batch.select("e_module")).distinct()
     record_batch(batch, state_target, batch_id)
     versions = state_versions(spark, state_target, before_batch=batch_id + 1)
