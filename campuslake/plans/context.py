@@ -13,6 +13,9 @@ from campuslake.sources.sinks import read_published
 from campuslake.sources.tables import Tables
 
 
+ENROLMENT_STATE_SETTING = "campuslake.enrolment_state"
+
+
 class RunContext:
     """Everything one job run reads: tables, ``as_of`` and the current year.
 
@@ -24,7 +27,9 @@ class RunContext:
         self.spark = spark
         self.tables = Tables(spark, root)
         self.as_of_value = as_of_value(as_of)
-        self.enrolment_state = enrolment_state
+        # A published current-state table, from the argument or the session
+        # setting ``campuslake.enrolment_state`` (which applies to every job).
+        self.enrolment_state = enrolment_state or spark.conf.get(ENROLMENT_STATE_SETTING, None) or None
 
     @property
     def as_of(self) -> Column:

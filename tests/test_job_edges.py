@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 from collections import Counter
@@ -288,3 +290,19 @@ def test_unknown_teaching_links(spark):
     root = teaching_extract(spark, links=links)
     got = {r.sa_id: r.problem for r in quality.unknown_activity_staff(spark, root).collect()}
     assert got == {2: "unknown_staff", 3: "unknown_activity", 4: "unknown_staff"}
+
+
+def test_session_setting_points_jobs_at_a_published_state(spark, college):
+    target = os.path.join(folder(), "state")
+    enrolments.write_enrolment_state(spark, college, target)
+    expected = Counter(enrolments.course_enrolments(spark, college, AS_OF).collect())
+    spark.conf.set("campuslake.enrolment_state", target)
+    try:
+        plan = io.StringIO()
+        df = enrolments.course_enrolments(spark, college, AS_OF)
+        with contextlib.redirect_stdout(plan):
+            df.explain()
+        assert "Window" not in plan.getvalue()
+        assert Counter(df.collect()) == expected
+    finally:
+        spark.conf.unset("campuslake.enrolment_state")
