@@ -318,7 +318,8 @@ def hours_by_study_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 def learners_without_courses_frame(ctx: RunContext) -> DataFrame:
     learners = cohort_learners(ctx).select(F.col("student_id").alias("StudentID"), F.col("student_reference").alias("StudentReference"))
     courses = course_enrolment_detail(ctx).select(F.col("c_e_student").alias("StudentID"))
-    first = first_programme_year_frame(ctx).select("StudentID", F.lit(True).alias("has_programme"))
+    # Joined from cohort learners, so the programme years need no cohort restriction of their own.
+    first = first_programme_year_frame(ctx, cohort_only=False).select("StudentID", F.lit(True).alias("has_programme"))
     return (
         learners.join(courses, "StudentID", "left_anti")
         .join(first, "StudentID", "left")
