@@ -13,9 +13,10 @@ from campuslake.plans.context import RunContext
 from campuslake.plans.enrolments import course_enrolment_detail, with_planned_hours
 from campuslake.sources.tables import Tables
 
-# Relative standard deviation asked of the distinct-count sketch: about 1%,
-# so nearly every module lands well inside a 5% error.
-APPROX_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketch: 2% keeps a
+# module within 5% at 2.5 standard deviations and within 15% at 7.5, with a
+# sketch of a few kilobytes per module and task.
+APPROX_RSD = 0.02
 # Rank accuracy of the percentile sketch: ranks within 1/accuracy of exact.
 PERCENTILE_ACCURACY = 10_000
 
