@@ -20,7 +20,7 @@ def write_file(uri: str, chunks) -> int:
     filesystem, path = pafs.FileSystem.from_uri(uri)
     filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
     size = 0
-    with filesystem.open_output_stream(path) as out:
+    with filesystem.open_output_stream(path, compression=None) as out:
         for chunk in chunks:
             size += len(chunk)
             out.write(chunk)
