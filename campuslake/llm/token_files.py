@@ -1,8 +1,8 @@
 """Token ids of a corpus as flat binary files with 64-bit document offsets.
 
 A token table is a folder of shards in ascending order of document id.  Shard
-``name`` has three files: ``name.ids`` (unsigned 32-bit ids of all its
-documents, one after another), ``name.offsets`` (signed 64-bit: where each
+``name`` has three files: ``name.ids`` (ids of all its documents, one after
+another; unsigned, of 16 bits if the vocabulary allows it, else of 32), ``name.offsets`` (signed 64-bit: where each
 document begins in the shard, and the end) and ``name.docs`` (signed 64-bit
 document ids).  All are little-endian and can be memory-mapped.  The Parquet
 table ``shards`` lists them with the number of ids before each shard, so that
@@ -32,7 +32,7 @@ from campuslake.llm.stores import new_folder, read_array, write_file
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-SHARDS = "shard string, documents long, tokens long, before long"
+SHARDS = "shard string, bits int, documents long, tokens long, before long"
 
 
 @functools.cache
@@ -67,6 +67,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, target: str, end_id:
     """
     spark = documents.sparkSession
     key = [F.col("doc_id"), F.xxhash64("text")]
+    bits = 16 if max(Tokenizer.from_file(tokenizer).get_vocab_size() - 1, end_id) < 2**16 else 32
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*key)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,9 +80,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, target: str, end_id:
                 for group in groups_of(batch.column("text")):
                     flat, count = encoder.encode_texts(group)
                     counts.append(count + 1)
-                    yield np.insert(flat, np.cumsum(count), end_id).astype("<u4").tobytes()
+                    yield np.insert(flat, np.cumsum(count), end_id).astype(f"<u{bits // 8}").tobytes()
 
-        size = write_file(f"{target}/{name}.ids", ids()) // 4
+        size = write_file(f"{target}/{name}.ids", ids()) // (bits // 8)
         if docs:
             write_file(f"{target}/{name}.docs", [np.concatenate(docs).tobytes()])
             offsets = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype("<i8")
@@ -95,24 +96,24 @@ def write_token_files(documents: DataFrame, tokenizer: str, target: str, end_id:
     )
     before, rows = 0, []
     for row in sorted(shards.collect(), key=lambda r: r.part):  # a row for each task
-        rows.append((row.shard, row.documents, row.tokens, before))
+        rows.append((row.shard, bits, row.documents, row.tokens, before))
         before += row.tokens
     spark.createDataFrame(rows, SHARDS).coalesce(1).write.parquet(f"{target}/shards")
 
 
 def read_token_files(spark: SparkSession, target: str) -> DataFrame:
-    """Each document of a token table: ``doc_id``, ``start`` in the corpus, and ``ids`` as stored."""
+    """Each document of a token table: ``doc_id``, ``start`` in the corpus, and ``ids`` (32-bit, little-endian)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
                 name = f"{target}/{shard['shard']}"
                 ids, offsets, docs = (
-                    read_array(f"{name}.{kind}", dtype) for kind, dtype in (("ids", "u1"), ("offsets", "<i8"), ("docs", "<i8"))
+                    read_array(f"{name}.{kind}", dtype) for kind, dtype in (("ids", f"<u{shard['bits'] // 8}"), ("offsets", "<i8"), ("docs", "<i8"))
                 )
                 for i in range(0, len(docs), 2000):
                     own = offsets[i : i + 2001]
-                    data = pa.py_buffer(ids[4 * own[0] : 4 * own[-1]])
+                    data = pa.py_buffer(ids[own[0] : own[-1]].astype("<u4"))
                     ends = pa.py_buffer((4 * (own - own[0])).astype(np.int32))
                     yield pa.RecordBatch.from_arrays(
                         [
