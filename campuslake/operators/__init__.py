@@ -3,7 +3,7 @@
 from campuslake.operators.codes import code_domain, decode, unknown_codes
 from campuslake.operators.graph import bipartite_components
 from campuslake.operators.intervals import OVERLAP_RULES, half_open_overlap, slot_matches, three_branch_overlap
-from campuslake.operators.keys import KeyViolation, key_violations, null_key_rows, require_key
+from campuslake.operators.keys import KeyViolation, key_violations, require_key
 from campuslake.operators.periods import assign_period
 from campuslake.operators.recurrence import academic_year_of, expand_week_pattern, pattern_anchor
 from campuslake.operators.updates import update_from
@@ -22,7 +22,6 @@ __all__ = [
     "key_violations",
     "latest_version",
     "merge_versions",
-    "null_key_rows",
     "pattern_anchor",
     "require_key",
     "slot_matches",

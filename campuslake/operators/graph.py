@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from campuslake.sources.sinks import checkpoint_root
 
 
-def bipartite_components(links: DataFrame, member: str, group: str, max_iterations: int = 100) -> DataFrame:
+def bipartite_components(links: DataFrame, member: str, group: str) -> DataFrame:
     """Label each member with the smallest member id of its connected component.
 
     ``links`` holds ``(member, group)`` pairs; two members are connected when
@@ -29,7 +29,7 @@ def bipartite_components(links: DataFrame, member: str, group: str, max_iteratio
     checkpoint_root(links.sparkSession)
     edges = links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint()
     labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_iterations):
+    while True:
         group_label = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel"))
         hop = edges.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("hop"))
         stepped = labels.join(hop, "m").select("m", F.least("label", "hop").alias("label"))
@@ -49,4 +49,3 @@ def bipartite_components(links: DataFrame, member: str, group: str, max_iteratio
         labels = new_labels
         if changed == 0:
             return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")

@@ -18,9 +18,9 @@ def assign_period(
 
     Both ends are inclusive.  Rows in a gap get no period (or NULLs with
     ``how='left'``) and rows in overlapping periods repeat, as a range join
-    does.  ``periods`` is a calendar (tens of rows), so Spark broadcasts it
-    and the join runs as a nested loop inside each task of ``df`` without
+    does.  ``periods`` is a calendar of tens of rows that does not grow; it is
+    broadcast, and the join runs as a nested loop inside each task of ``df`` without
     shuffling ``df``.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
-    return df.join(periods, t.between(periods[start], periods[end]), how)
+    return df.join(F.broadcast(periods), t.between(periods[start], periods[end]), how)

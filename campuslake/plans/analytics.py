@@ -13,10 +13,10 @@ from campuslake.plans.context import RunContext
 from campuslake.plans.enrolments import course_enrolment_detail, with_planned_hours
 from campuslake.sources.tables import Tables
 
-# Relative standard deviation asked of the distinct-count sketch: 2% keeps a
-# module within 5% at 2.5 standard deviations and within 15% at 7.5, with a
-# sketch of a few kilobytes per module and task.
-APPROX_RSD = 0.02
+# Log2 of the buckets of the distinct-count sketch.  Small modules are held as
+# lists in it and so counted almost exactly; large ones are within 5% in
+# nearly all cases.
+SKETCH_SIZE = 12
 # Rank accuracy of the percentile sketch: ranks within 1/accuracy of exact.
 PERCENTILE_ACCURACY = 10_000
 
@@ -56,7 +56,7 @@ def module_headcount(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_module_headcount_frame(ctx: RunContext) -> DataFrame:
-    """Estimated current learners per module from a HyperLogLog++ sketch.
+    """Estimated current learners per module from a HyperLogLog sketch.
 
     Each task builds a small sketch per module and only sketches cross the
     network, so the cost does not grow with a popular module's size.  The
@@ -67,7 +67,7 @@ def approx_module_headcount_frame(ctx: RunContext) -> DataFrame:
         current_learners(ctx)
         .join(modules, "e_module", "left_semi")
         .groupBy(F.col("e_module").alias("m_id"))
-        .agg(F.approx_count_distinct("e_student", APPROX_RSD).cast("double").alias("approx_learners"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("e_student", F.lit(SKETCH_SIZE))).cast("double").alias("approx_learners"))
     )
 
 

@@ -31,7 +31,8 @@ HOUR_COLUMNS = [
 
 
 def current_state_frame(ctx: RunContext) -> DataFrame:
-    return ctx.enrolments.select(*ENROLMENT_COLUMNS)
+    """The extract's own enrolments collapsed, also where a published state is set for other jobs."""
+    return latest_version(ctx.tables.enrolments, "e_id", "e_modified").select(*ENROLMENT_COLUMNS)
 
 
 def write_enrolment_state(spark: SparkSession, root: str, target: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campuslake.plans.context import RunContext
-from campuslake.sources.schemas import KEYS
+from campuslake.sources.schemas import KEYS, SCHEMAS
 from campuslake.sources.sinks import checkpoint_root, publish, read_published, table_location
 from campuslake.sources.tables import Tables
 
@@ -57,6 +57,8 @@ def input_key_check_frame(tables: Tables) -> DataFrame:
     The NULL-key counts of a table are summed in a final aggregate over at
     most one row per NULL-key group.
     """
+    for name in SCHEMAS:
+        tables[name]  # a strict read compares the schema, also of tables without a key
     checks = reduce(DataFrame.unionByName, [key_problems(name, tables[name]) for name in KEYS])
     return checks.groupBy("table_name", "key_value").agg(F.sum("rows").cast("long").alias("rows"))
 
@@ -93,7 +95,12 @@ def quarantine_reason(ctx: RunContext) -> DataFrame:
     df = (
         e.join(learners, "e_student", "left")
         .join(modules, "e_module", "left")
-        .join(programmes, F.col("e_parent") == F.col("_programme_id"), "left")
+        # Rows without a parent match nothing; their own ids spread them over the tasks.
+        .join(
+            programmes,
+            (F.coalesce("e_parent", "e_id") == F.col("_programme_id")) & (F.col("e_parent").isNotNull() == F.col("_programme")),
+            "left",
+        )
     )
     reason = (
         F.when(F.col("e_status").isNull(), "missing_status")

@@ -397,7 +397,8 @@ def overlapping_pairs(df: DataFrame, group: str, start: str, end: str, ident: li
 
 
 def teacher_clashes_frame(ctx: RunContext) -> DataFrame:
-    occ = horizon_occurrences(ctx)
+    """Each clash once, also where a teacher is linked to an activity twice."""
+    occ = horizon_occurrences(ctx).select("staff_id", "activity_id", "activity_time", "activity_end").distinct()
     pairs = overlapping_pairs(occ, "staff_id", "activity_time", "activity_end", ["activity_id", "activity_time"])
     return pairs.select(
         F.col("a.staff_id").alias("staff_id"),
