@@ -9,7 +9,7 @@ parameters (most take ``as_of``).  Run one from the command line with
 from __future__ import annotations
 
 from campuslake.streaming import enrolment_state
-from campuslake.plans import analytics, calendar, enrolments, learners, quality, report, risk, teaching, timetable
+from campuslake.plans import analytics, calendar, enrolments, learners, quality, refresh, report, risk, teaching, timetable
 
 JOBS = {
     "learner_enrolment_report": report.learner_enrolment_report,
@@ -75,4 +75,8 @@ JOBS = {
     "withdrawal_risk_model": risk.withdrawal_risk_model,
     "enrolment_change_stream": enrolment_state.enrolment_change_stream,
     "live_module_headcount_stream": enrolment_state.live_module_headcount_stream,
+    "enrolment_history": enrolments.enrolment_history,
+    "published_version_prune": enrolments.published_version_prune,
+    "learners_missing_from_report": quality.learners_missing_from_report,
+    "college_reports_refresh": refresh.college_reports_refresh,
 }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslake.operators.skew import frequent_keys, join_lookup
 from campuslake.sources.sinks import checkpoint_root
 
 
@@ -17,8 +18,9 @@ def bipartite_components(links: DataFrame, member: str, group: str) -> DataFrame
     many members costs one row per member rather than all pairs.
 
     Labels propagate by alternating grouped minimums (member -> group ->
-    member), each a partial-then-final aggregate that stays balanced even
-    when one group holds a large share of the links.  A label is also
+    member), each a partial-then-final aggregate.  Members, groups and labels
+    with a large share of the rows are looked up by broadcast, so no task
+    gathers them.  A label is also
     replaced by its own label's label on every round (pointer jumping), so
     long chains converge in logarithmically many rounds.  Each round's
     labels are checkpointed to the session's checkpoint folder, which cuts
@@ -29,16 +31,14 @@ def bipartite_components(links: DataFrame, member: str, group: str) -> DataFrame
     checkpoint_root(links.sparkSession)
     edges = links.select(F.col(member).alias("m"), F.col(group).alias("g")).distinct().checkpoint()
     labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
+    busy_members, busy_groups = frequent_keys(edges, "m"), frequent_keys(edges, "g")
     while True:
-        group_label = edges.join(labels, "m").groupBy("g").agg(F.min("label").alias("glabel"))
-        hop = edges.join(group_label, "g").groupBy("m").agg(F.min("glabel").alias("hop"))
-        stepped = labels.join(hop, "m").select("m", F.least("label", "hop").alias("label"))
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.m"))
-            .select(F.col("a.m").alias("m"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        )
-        new_labels = jumped.checkpoint()
+        group_label = join_lookup(edges, labels, "m", busy_members).groupBy("g").agg(F.min("label").alias("glabel"))
+        hop = join_lookup(edges, group_label, "g", busy_groups).groupBy("m").agg(F.min("glabel").alias("hop"))
+        stepped = labels.join(hop, "m").select("m", F.least("label", "hop").alias("label")).checkpoint()
+        heads = stepped.select(F.col("m").alias("label"), F.col("label").alias("next"))
+        jumped = join_lookup(stepped, heads, "label", frequent_keys(stepped, "label"))
+        new_labels = jumped.select("m", F.least("label", "next").alias("label")).checkpoint()
         changed = (
             new_labels.alias("n")
             .join(labels.alias("o"), "m")

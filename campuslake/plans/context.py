@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from campuslake.functions.dates import DEFAULT_AS_OF, as_of_literal, as_of_value, ts_literal
 from campuslake.operators.versions import latest_version
 from campuslake.plans.calendar import YearContext, current_year
-from campuslake.sources.sinks import read_published
+from campuslake.sources.sinks import read_published, stored
 from campuslake.sources.tables import Tables
 
 
@@ -23,13 +23,16 @@ class RunContext:
     per run and shared by every part of a job.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, enrolment_state: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, enrolment_state: str | None = None,
+                 week_map: DataFrame | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.as_of_value = as_of_value(as_of)
         # A published current-state table, from the argument or the session
         # setting ``campuslake.enrolment_state`` (which applies to every job).
         self.enrolment_state = enrolment_state or spark.conf.get(ENROLMENT_STATE_SETTING, None) or None
+        # The college's own map from week patterns to lesson dates, if it keeps one.
+        self.week_map = week_map
 
     @property
     def as_of(self) -> Column:
@@ -62,3 +65,8 @@ class RunContext:
         if self.enrolment_state is not None:
             return read_published(self.spark, self.enrolment_state)
         return latest_version(self.tables.enrolments, "e_id", "e_modified")
+
+    def store_enrolments(self) -> None:
+        """Collapse the extract's versions once, for a job that reads the enrolments several times."""
+        if self.enrolment_state is None:
+            self.enrolments = stored(self.enrolments, "enrolments")

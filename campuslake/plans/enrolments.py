@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campuslake.functions.dates import DEFAULT_AS_OF, days_between
@@ -14,7 +17,7 @@ from campuslake.plans.context import RunContext
 from campuslake.plans.learners import cohort_learners, first_programme_year_frame
 from campuslake.operators.versions import latest_version, merge_versions
 from campuslake.sources.schemas import SCHEMAS
-from campuslake.sources.sinks import latest_run, publish, read_published, table_location
+from campuslake.sources.sinks import merge_published, new_run_id, prune, publish, read_published, table_location, versions
 from campuslake.sources.tables import read_table
 
 ENROLMENT_COLUMNS = SCHEMAS["enrolments"].names
@@ -40,20 +43,24 @@ def write_enrolment_state(spark: SparkSession, root: str, target: str) -> str:
     return publish(current_state_frame(RunContext(spark, root)), target)
 
 
-def merge_enrolment_extract(spark: SparkSession, extract: str, target: str) -> str:
+def merge_enrolment_extract(spark: SparkSession, extract: str, target: str) -> None:
     """Merge a later extract (a Parquet file or folder) into the state table at ``target``.
 
     Per ``e_id`` the newer ``e_modified`` wins, unseen enrolments are
-    inserted and nothing is deleted; the merged state is published as a
-    new version, so the previous one stays readable until it is complete.
+    inserted and nothing is deleted.  The previous state stays readable
+    until the merge is complete.
     Merging is idempotent and order-free.
     """
-    later = read_table(spark, extract, "enrolments", strict=True)
-    if latest_run(spark, target) is None:
-        merged = latest_version(later, "e_id", "e_modified")
-    else:
-        merged = merge_versions(read_published(spark, target).select(*ENROLMENT_COLUMNS), later, "e_id", "e_modified")
-    return publish(merged.select(*ENROLMENT_COLUMNS), target)
+    merge_enrolment_versions(read_table(spark, extract, "enrolments", strict=True), target)
+
+
+def merge_enrolment_versions(later: DataFrame, target: str) -> None:
+    """Merge enrolment versions into the state table at ``target``, rewriting only the parts they touch."""
+
+    def merge(state: DataFrame | None, later: DataFrame) -> DataFrame:
+        return latest_version(later, "e_id", "e_modified") if state is None else merge_versions(state, later, "e_id", "e_modified")
+
+    merge_published(later.select(*ENROLMENT_COLUMNS), target, "e_id", merge)
 
 
 def enrolment_current_state(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -67,6 +74,59 @@ def enrolment_current_state(spark: SparkSession, root: str, target: str | None =
     return read_published(spark, target).select(*ENROLMENT_COLUMNS)
 
 
+def dated_versions(versions: DataFrame) -> DataFrame:
+    """Each version of an enrolment once, with ``valid_to``, the time of the next one (NULL for the newest).
+
+    Repeats are found and dropped in the order that the second window needs,
+    so both share one shuffle and one sort.
+    """
+    w = Window.partitionBy("e_id").orderBy("e_modified")
+    marked = versions.select(
+        *ENROLMENT_COLUMNS, F.row_number().over(w).alias("_n"), F.lag("e_modified").over(w).alias("_before")
+    )
+    once = marked.where((F.col("_n") == 1) | ~F.col("_before").eqNullSafe(F.col("e_modified")))
+    return once.select(*ENROLMENT_COLUMNS, F.lead("e_modified").over(w).alias("valid_to"))
+
+
+def merge_enrolment_history(versions: DataFrame, target: str) -> None:
+    """Merge enrolment versions, older or newer than the stored ones, into the history table at ``target``."""
+
+    def merge(history: DataFrame | None, later: DataFrame) -> DataFrame:
+        return dated_versions(later if history is None else history.drop("valid_to").unionByName(later))
+
+    merge_published(versions.select(*ENROLMENT_COLUMNS), target, "e_id", merge)
+
+
+def enrolment_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The dated history of every enrolment, so that a report can be rerun as of a past date.
+
+    A version holds from ``e_modified`` up to ``valid_to``.  Without a
+    ``target``, which keeps one history over several extracts, each call
+    writes a new table in the session's warehouse folder.
+    """
+    target = target or table_location(spark, f"enrolment_history/{new_run_id()}")
+    merge_enrolment_history(RunContext(spark, root).tables.enrolments, target)
+    return read_published(spark, target).select(*ENROLMENT_COLUMNS, "valid_to")
+
+
+#: Starts of the academic years before which the first versions of the state table end.
+VERSION_CUTS = [dt.datetime(2024, 8, 1), dt.datetime(2025, 8, 1)]
+
+
+def published_version_prune(spark: SparkSession, root: str, keep: int = 2) -> DataFrame:
+    """Publish the enrolment state year by year, keep the newest ``keep`` versions and list their rows by age."""
+    target = table_location(spark, f"enrolment_versions/{new_run_id()}")
+    extract = RunContext(spark, root).tables.enrolments
+    for known in [*(extract.where(F.col("e_modified") < F.lit(cut)) for cut in VERSION_CUTS), extract]:
+        publish(latest_version(known, "e_id", "e_modified"), target)
+    prune(spark, target, keep)
+    left = [
+        spark.read.parquet(folder).agg(F.lit(age).alias("age"), F.count(F.lit(1)).alias("rows"))
+        for age, folder in enumerate(versions(spark, target))
+    ]
+    return reduce(DataFrame.unionByName, left)
+
+
 def enrolment_academic_year_frame(ctx: RunContext) -> DataFrame:
     years = autumn_rows(ctx.tables).select("ay_startyear", "ay_start", "ay_end")
     e = ctx.enrolments.select("e_id", "e_type", "e_student", "e_start")
@@ -300,6 +360,7 @@ def course_rows_with_hours(ctx: RunContext) -> DataFrame:
 
 
 def hours_by_study_year_frame(ctx: RunContext) -> DataFrame:
+    ctx.store_enrolments()
     first = first_programme_year_frame(ctx)
     courses = with_planned_hours(ctx, course_enrolment_detail(ctx)).select(
         F.col("c_e_student").alias("StudentID"),
@@ -317,6 +378,7 @@ def hours_by_study_year(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) ->
 
 
 def learners_without_courses_frame(ctx: RunContext) -> DataFrame:
+    ctx.store_enrolments()
     learners = cohort_learners(ctx).select(F.col("student_id").alias("StudentID"), F.col("student_reference").alias("StudentReference"))
     courses = course_enrolment_detail(ctx).select(F.col("c_e_student").alias("StudentID"))
     # Joined from cohort learners, so the programme years need no cohort restriction of their own.

@@ -210,8 +210,8 @@ def learner_contacts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
     return learner_contacts_frame(RunContext(spark, root, as_of))
 
 
-def applications_frame(ctx: RunContext, reference_pattern: str | None = None) -> DataFrame:
-    """Application records of cohort learners for the current year.
+def year_applications(ctx: RunContext, reference_pattern: str | None = None) -> DataFrame:
+    """Application records for the current year.
 
     An application belongs to the year its reference starts with, written
     as four digits (``'2025/…'`` for 2025); the match is exact.  A caller
@@ -224,15 +224,18 @@ def applications_frame(ctx: RunContext, reference_pattern: str | None = None) ->
         year = ctx.year.ay_startyear
         prefix = f"{year:04d}" if year is not None else None
         matches = F.col("sc_reference1").startswith(F.lit(prefix))
-    apps = custom.where((F.col("sc_type") == F.lit("App")) & matches)
-    learners = cohort_learners(ctx).select(F.col("student_id").alias("sc_customstudent"))
-    return apps.join(learners, "sc_customstudent", "left_semi").select(
+    return custom.where((F.col("sc_type") == F.lit("App")) & matches).select(
         F.col("sc_customstudent").alias("StudentID"),
         F.col("sc_id").alias("ApplicationId"),
         F.col("sc_reference1").alias("ApplicationReference"),
     )
 
 
+def applications_frame(ctx: RunContext, reference_pattern: str | None = None) -> DataFrame:
+    learners = cohort_learners(ctx).select(F.col("student_id").alias("StudentID"))
+    return year_applications(ctx, reference_pattern).join(learners, "StudentID", "left_semi")
+
+
 def current_applications(
     spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, reference_pattern: str | None = None
 ) -> DataFrame:

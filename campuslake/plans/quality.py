@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from campuslake.functions.dates import DEFAULT_AS_OF
 from campuslake.plans.context import RunContext
+from campuslake.plans.learners import COHORT_STATUSES, EXCLUDED_CATEGORIES, first_programme_year_frame
 from campuslake.sources.schemas import KEYS, SCHEMAS
 from campuslake.sources.sinks import checkpoint_root, publish, read_published, table_location
 from campuslake.sources.tables import Tables
@@ -25,27 +27,19 @@ def _key_text(df: DataFrame, column: str) -> Column:
 def key_problems(name: str, df: DataFrame) -> DataFrame:
     """Repeated and missing keys of one table.
 
-    Rows are first counted per distinct row (partial counts in every task,
-    one shuffle on all columns), then per key (one shuffle on the key).  A
-    key held by two or more distinct rows is reported with their number;
-    rows with a NULL key column come out of the same pass and are summed
-    into one row per table with ``key_value`` NULL.
+    Rows are counted by key alone, and only those whose key occurs more than
+    once are compared in full.  A key held by two or more distinct rows is
+    reported with their number; rows with a NULL key column are summed into
+    one row per table with ``key_value`` NULL.
     """
     key = list(KEYS[name])
     text = F.concat_ws("|", *[_key_text(df, k) for k in key])
     has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    per_key = (
-        df.groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_copies").alias("_rows"))
-    )
-    repeats = per_key.where(~has_null & (F.col("_distinct") >= 2)).select(
-        F.lit(name).alias("table_name"), text.alias("key_value"), F.col("_distinct").alias("rows")
-    )
-    nulls = per_key.where(has_null).select(
-        F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("key_value"), F.col("_rows").alias("rows")
-    )
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    repeated = per_key.where(~has_null & (F.col("rows") >= 2)).select(*key)
+    distinct = df.join(repeated, key, "left_semi").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    repeats = distinct.where(F.col("rows") >= 2).select(F.lit(name).alias("table_name"), text.alias("key_value"), "rows")
+    nulls = per_key.where(has_null).select(F.lit(name).alias("table_name"), F.lit(None).cast("string").alias("key_value"), "rows")
     return repeats.unionByName(nulls)
 
 
@@ -224,3 +218,32 @@ def unknown_activity_staff(spark: SparkSession, root: str) -> DataFrame:
     """Teaching links naming unknown staff or activities (they drop out of the timetable)."""
     return unknown_activity_staff_frame(Tables(spark, root))
 
+
+def learners_missing_from_report_frame(ctx: RunContext) -> DataFrame:
+    ctx.store_enrolments()
+    current = ctx.enrolments.where((F.col("e_status") == F.lit("1")) & F.col("e_student").isNotNull())
+    enrolled = current.groupBy("e_student").agg(F.count(F.lit(1)).alias("enrolments"))
+    status = F.coalesce(F.col("student_status").isin(COHORT_STATUSES), F.lit(False))
+    category = F.coalesce(~F.col("category").isin(EXCLUDED_CATEGORIES), F.lit(False))
+    learners = ctx.tables.learners.groupBy(F.col("student_id").alias("e_student")).agg(
+        F.min("student_reference").alias("student_reference"), F.max(status).alias("_status"), F.max(status & category).alias("_eligible")
+    )
+    year = ctx.tables.learner_periodic.where(F.col("spi_academicyear") == F.lit(ctx.year.ay_startyear))
+    in_session = F.coalesce(F.col("spi_session") == F.lit(ctx.year.yr_session_id), F.lit(False))
+    records = year.groupBy(F.col("spi_student").alias("e_student")).agg(F.max(in_session).alias("_session"))
+    programmes = first_programme_year_frame(ctx, cohort_only=False).select(F.col("StudentID").alias("e_student"), F.lit(True).alias("_programme"))
+    reason = (
+        F.when(F.col("_status").isNull(), "unknown_learner")
+        .when(~F.col("_status"), "status")
+        .when(~F.col("_eligible"), "category")
+        .when(F.col("_session").isNull(), "no_funding_record")
+        .when(~F.col("_session"), "wrong_session")
+        .when(F.col("_programme").isNull(), "no_current_programme")
+    )
+    joined = enrolled.join(learners, "e_student", "left").join(records, "e_student", "left").join(programmes, "e_student", "left")
+    return joined.withColumn("reason", reason).where("reason is not null").select("e_student", "student_reference", "reason", "enrolments")
+
+
+def learners_missing_from_report(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Currently enrolled learners absent from the enrolment report, each with the first reason that applies."""
+    return learners_missing_from_report_frame(RunContext(spark, root, as_of))

@@ -17,6 +17,7 @@ from campuslake.plans.learners import (
     first_programme_year_frame,
     has_current_address,
     with_demographics,
+    year_applications,
 )
 
 REPORT_COLUMNS = [
@@ -38,7 +39,9 @@ REPORT_COLUMNS = [
 ]
 
 
-def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | None = None) -> DataFrame:
+def learner_enrolment_report_frame(
+    ctx: RunContext, student_reference: str | None = None, application_pattern: str | None = None
+) -> DataFrame:
     """Assemble the enrolment form.
 
     Cohort rows (one per current funding record, so a learner with two
@@ -53,6 +56,7 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
     on the learner's own row (contacts, time at address) are computed on
     the cohort rows rather than joined back.
     """
+    ctx.store_enrolments()
     rows = cohort_rows(ctx)
     if student_reference is not None:
         rows = rows.where(F.col("student_reference") == F.lit(student_reference))
@@ -89,20 +93,11 @@ def learner_enrolment_report_frame(ctx: RunContext, student_reference: str | Non
     addapp = addapp.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
     answers = decode_answers(ctx, addapp).drop("aa_custom_id")
     courses = course_rows_with_hours(ctx).drop("course_enrolment_id", "programme_enrolment_id", "course_year", "enrolment_days")
-    year = ctx.year.ay_startyear
-    prefix = f"{year:04d}" if year is not None else None
-    applications = ctx.tables.learner_custom.where(
-        (F.col("sc_type") == F.lit("App")) & F.col("sc_reference1").startswith(F.lit(prefix))
-    ).select(
-        F.col("sc_customstudent").alias("StudentID"),
-        F.col("sc_id").alias("ApplicationId"),
-        F.col("sc_reference1").alias("ApplicationReference"),
-    )
     df = (
         projected.join(first, "StudentID")
         .join(answers, "StudentID", "left")
         .join(courses, "StudentID", "left")
-        .join(applications, "StudentID", "left")
+        .join(year_applications(ctx, application_pattern), "StudentID", "left")
     )
     df = study_year_hours(df)
     # Columns the form carries under a second name, or leaves empty.
@@ -121,11 +116,14 @@ def learner_enrolment_report(
     as_of=DEFAULT_AS_OF,
     student_reference: str | None = None,
     enrolment_state: str | None = None,
+    application_pattern: str | None = None,
 ) -> DataFrame:
     """The learner enrolment form for every cohort learner (or one, by reference).
 
     ``enrolment_state`` names a published current-state table to read
     enrolments from instead of collapsing the extract's versions.
+    ``application_pattern`` is the college's own ``LIKE`` pattern for this
+    year's application references.
     """
-    return learner_enrolment_report_frame(RunContext(spark, root, as_of, enrolment_state), student_reference)
+    return learner_enrolment_report_frame(RunContext(spark, root, as_of, enrolment_state), student_reference, application_pattern)
 

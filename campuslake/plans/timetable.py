@@ -16,7 +16,7 @@ from campuslake.functions.dates import (
     week_start,
 )
 from campuslake.functions.text import concat_strict
-from campuslake.operators.intervals import slot_matches
+from campuslake.operators.intervals import overlapping_slots, slot_matches
 from campuslake.operators.keys import require_key
 from campuslake.operators.recurrence import academic_year_of, expand_week_pattern
 from campuslake.operators.updates import update_from
@@ -79,6 +79,21 @@ def week_pattern_reference_map(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dated_lessons(ctx: RunContext, activities: DataFrame) -> DataFrame:
+    """``a_id``, ``mapped_date`` and ``mapped_end`` of each lesson, by the run's own week map if it has one.
+
+    A week map has the columns of ``week_pattern_reference_map`` and is
+    looked up by an activity's start, end and pattern.
+    """
+    if ctx.week_map is None:
+        return expand_week_pattern(activities).select("a_id", "mapped_date", "mapped_end")
+    dates = ctx.week_map.select(
+        F.col("actual_date").alias("a_start"), F.col("actual_end").alias("a_end"), F.col("week_pattern").alias("a_weekpattern"),
+        "mapped_date", "mapped_end",
+    )
+    return activities.join(dates, ["a_start", "a_end", "a_weekpattern"]).select("a_id", "mapped_date", "mapped_end")
+
+
 def occurrences_frame(ctx: RunContext, h: Horizon) -> DataFrame:
     """Dated occurrences of activities in the horizon, one per known teacher.
 
@@ -91,7 +106,7 @@ def occurrences_frame(ctx: RunContext, h: Horizon) -> DataFrame:
         & (F.col("a_end") > ts_literal(h.from_date))
         & (F.col("a_start") <= ts_literal(h.to_date))
     )
-    dated = expand_week_pattern(acts.select("a_id", "a_start", "a_end", "a_weekpattern"))
+    dated = dated_lessons(ctx, acts)
     staff = ctx.tables.staff.select(F.col("staff_id").alias("sa_activitystaff"))
     links = ctx.tables.staff_activity.join(staff, "sa_activitystaff", "left_semi")
     return dated.join(links, F.col("a_id") == F.col("sa_activity")).select(
@@ -168,27 +183,20 @@ def activity_headcount(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
 def activity_headcount_all_modules_frame(ctx: RunContext) -> DataFrame:
     """Distinct current learners per activity over all its counted modules.
 
-    Most activities teach one module, whose count is already known; only
-    activities with several counted modules need their learners combined,
-    so only those meet the ``(module, learner)`` pairs.  A module taken by
-    a large share of learners is therefore never paired with all of its
-    activities.
+    Activities that teach the same modules have the same learners, so these
+    are counted once for each distinct set of modules.  A module taken by a
+    large share of learners thus meets the sets it is in, not its activities.
     """
     occ = horizon_occurrences(ctx)
-    learners = module_learners(ctx)
-    counted = headcount_frame(ctx, occ)
-    per_activity = counted.groupBy("activity_id").agg(
-        F.count(F.lit(1)).alias("_modules"), F.max("no_of_students").alias("no_of_students")
-    )
-    single = per_activity.where(F.col("_modules") == 1).select("activity_id", "no_of_students")
-    several = per_activity.where(F.col("_modules") > 1).select("activity_id")
-    combined = (
-        counted.join(several, "activity_id", "left_semi")
-        .join(learners, "module_id")
-        .groupBy("activity_id")
+    taught = activity_modules(ctx, occ).groupBy("activity_id").agg(F.sort_array(F.collect_set("module_id")).alias("modules"))
+    sizes = (
+        taught.select("modules").distinct()
+        .withColumn("module_id", F.explode("modules"))
+        .join(module_learners(ctx), "module_id")
+        .groupBy("modules")
         .agg(F.count_distinct("e_student").cast("int").alias("no_of_students"))
     )
-    return single.unionByName(combined)
+    return taught.join(sizes, "modules").select("activity_id", "no_of_students")
 
 
 def activity_headcount_all_modules(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -282,29 +290,36 @@ def build_timetable(ctx: RunContext) -> DataFrame:
     checkpoint_root(ctx.spark)
     occ = occurrences_frame(ctx, h).checkpoint()
     require_key(occ, OCCURRENCE_KEY, "activity occurrences")
-    counts = activity_headcount_frame(ctx, occ)
+    counts = headcount_frame(ctx, occ).checkpoint()
+    require_key(counts, ("activity_id",), "activity headcount (an activity has two counted modules)")
     sized = update_from(
         occ.withColumn("no_of_students", F.lit(None).cast("int")), counts, ["activity_id"], {"no_of_students": "no_of_students"}
     )
     return timetable_rows(ctx, h, sized)
 
 
-def refresh_teacher_timetable(spark: SparkSession, root: str, target: str, as_of=DEFAULT_AS_OF) -> str:
+def refresh_teacher_timetable(
+    spark: SparkSession, root: str, target: str, as_of=DEFAULT_AS_OF, week_map: DataFrame | None = None
+) -> str:
     """Rebuild the teacher timetable and publish it at ``target``; returns the run id.
 
     The previous version stays current until the new one is completely
     written, so a failed or stopped run changes nothing.
     """
-    return publish(build_timetable(RunContext(spark, root, as_of)), target)
+    return publish(build_timetable(RunContext(spark, root, as_of, week_map=week_map)), target)
 
 
-def teacher_timetable_refresh(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None) -> DataFrame:
+def teacher_timetable_refresh(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, target: str | None = None, week_map: DataFrame | None = None
+) -> DataFrame:
     """Rebuild the teacher-by-timeslot table from this week on and return the published table.
 
     ``target`` defaults to ``teacher_timetable`` under the session's warehouse folder.
+    ``week_map`` is the college's own map of week patterns to lesson dates
+    (see ``dated_lessons``); without one the patterns are expanded.
     """
     target = target or table_location(spark, "teacher_timetable")
-    refresh_teacher_timetable(spark, root, target, as_of)
+    refresh_teacher_timetable(spark, root, target, as_of, week_map)
     return read_published(spark, target).select(*TIMETABLE_COLUMNS)
 
 
@@ -419,12 +434,13 @@ def teacher_clashes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
 
 
 def slot_utilisation_frame(ctx: RunContext) -> DataFrame:
-    matched = slot_match_frame(ctx, horizon_occurrences(ctx))
-    return matched.groupBy(*SLOT_COLUMNS).agg(
-        F.count("activity_time").alias("occurrences"),
-        F.count_distinct("staff_id").alias("staff"),
-        F.count_distinct("activity_id").alias("activities"),
+    slots = ctx.tables.lesson_slots
+    matched = overlapping_slots(
+        slots, horizon_occurrences(ctx), "start_time", "end_time", "activity_time", "activity_end", SLOT_COLUMNS
     )
+    counts = {"occurrences": F.count("activity_time"), "staff": F.count_distinct("staff_id"), "activities": F.count_distinct("activity_id")}
+    used = matched.groupBy(*SLOT_COLUMNS).agg(*[count.alias(name) for name, count in counts.items()])
+    return slots.join(used, SLOT_COLUMNS, "left").select(*SLOT_COLUMNS, *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
 
 
 def slot_utilisation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -435,51 +451,29 @@ def slot_utilisation(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Dat
 def learner_weekly_timetable_frame(ctx: RunContext) -> DataFrame:
     """Scheduled lessons and hours per learner and week.
 
-    Lessons are summed per activity and week (distinct occurrences on
-    teaching days), then per module and week, and a learner's week is the
-    sum over their distinct current modules.  An activity teaching several
-    of one learner's modules would be counted once per module, so those
-    few activities (the ones teaching more than one module) are counted
-    back out.  No step pairs every learner of a module with every lesson
-    or activity of it, so a module taken by a large share of learners
-    costs one row per learner and week.
+    Lessons are summed per distinct set of modules that activities teach.  A
+    learner's week is the sum over the sets with any of their current
+    modules, so an activity that teaches several of these counts once.  No
+    step pairs the learners of a module with its lessons or activities.
     """
     days = ctx.tables.lesson_slots.select(F.col("calendar_date").alias("_day")).distinct()
     lessons = (
-        expand_week_pattern(ctx.tables.activities.select("a_id", "a_start", "a_end", "a_weekpattern"))
-        .select("a_id", "mapped_date", "mapped_end")
+        dated_lessons(ctx, ctx.tables.activities.select("a_id", "a_start", "a_end", "a_weekpattern"))
         .distinct()
         .withColumn("_day", F.col("mapped_date").cast("date"))
         .join(days, "_day", "left_semi")
     )
-    per_activity = lessons.groupBy("a_id", week_start(F.col("mapped_date")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("lessons"), F.sum(hours_between(F.col("mapped_date"), F.col("mapped_end"))).alias("hours")
-    )
-    taught = ctx.tables.activities.select("a_id", F.explode("module_ids").alias("module")).distinct()
-    per_module = (
-        taught.join(per_activity, "a_id")
-        .groupBy("module", "week_start")
-        .agg(F.sum("lessons").alias("lessons"), F.sum("hours").alias("hours"))
-    )
-    learner_modules = (
-        ctx.enrolments.where(F.col("e_status") == F.lit("1")).select("e_student", F.col("e_module").alias("module")).distinct()
+    taught = ctx.tables.activities.select("a_id", F.explode("module_ids").alias("module"))
+    taught = taught.groupBy("a_id").agg(F.sort_array(F.collect_set("module")).alias("modules"))
+    weeks = (
+        lessons.join(taught, "a_id")
+        .groupBy("modules", week_start(F.col("mapped_date")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("lessons"), F.sum(hours_between(F.col("mapped_date"), F.col("mapped_end"))).alias("hours"))
     )
-    gross = learner_modules.join(per_module, "module").select("e_student", "week_start", "lessons", "hours")
-    shared = taught.groupBy("a_id").agg(F.count(F.lit(1)).alias("_modules")).where(F.col("_modules") > 1)
-    repeats = (
-        learner_modules.join(taught.join(shared.select("a_id"), "a_id"), "module")
-        .groupBy("e_student", "a_id")
-        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
-        .where(F.col("_extra") > 0)
-    )
-    overcount = repeats.join(per_activity, "a_id").select(
-        "e_student", "week_start", (-F.col("_extra") * F.col("lessons")).alias("lessons"),
-        (-F.col("_extra") * F.col("hours")).alias("hours"),
-    )
-    return (
-        gross.unionByName(overcount)
-        .groupBy("e_student", "week_start")
-        .agg(F.sum("lessons").alias("lessons"), F.sum("hours").alias("hours"))
+    sets = taught.select("modules").distinct().withColumn("e_module", F.explode("modules"))
+    attended = ctx.enrolments.where(F.col("e_status") == F.lit("1")).join(sets, "e_module").select("e_student", "modules").distinct()
+    return attended.join(weeks, "modules").groupBy("e_student", "week_start").agg(
+        F.sum("lessons").alias("lessons"), F.sum("hours").alias("hours")
     )
 
 

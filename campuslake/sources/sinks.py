@@ -7,11 +7,13 @@ A published table lives in a folder with two parts:
 * ``log/`` gets one row per version, appended only after that version's
   write has committed.
 
-Readers take the newest logged version.  A run that fails or is stopped
+A keyed table may also be kept in parts, by a hash of its key.  Merging then
+writes only the parts that it touches, with one log row for each.
+
+Readers take the newest logged version, or that of every part.  A run that fails or is stopped
 before its log row is written leaves the previous version current, and a
-rerun simply publishes a new version.  Nothing is ever deleted or
-overwritten in place, so publishing is safe to retry; pruning old versions
-is an operational task outside these jobs.
+rerun simply publishes a new version.  Nothing is overwritten in place, so
+publishing is safe to retry.  Old versions stay until ``prune`` is called.
 """
 
 from __future__ import annotations
@@ -20,8 +22,10 @@ import datetime as dt
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +33,13 @@ LOG_SCHEMA = T.StructType(
     [
         T.StructField("run", T.StringType(), False),
         T.StructField("published_at", T.TimestampNTZType(), False),
+        T.StructField("part", T.IntegerType(), True),
     ]
 )
+#: Parts of a table that is merged by key.  Where Spark's shuffle partitions are a multiple, a task writes one part.
+PARTS = 32
+#: Version folders that this process has written, the only ones that it may remove.
+_written: set[str] = set()
 
 
 def new_run_id(prefix: str = "r") -> str:
@@ -44,35 +53,119 @@ def publish(df: DataFrame, target: str, run_id: str | None = None) -> str:
     run_id = run_id or new_run_id()
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(f"{target}/data/run={run_id}")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    log = spark.createDataFrame([(run_id, now)], LOG_SCHEMA)
-    log.coalesce(1).write.mode("append").parquet(f"{target}/log")
+    _written.add(f"{target}/data/run={run_id}")
+    _log(spark, target, run_id, [None])
     return run_id
 
 
-def latest_run(spark: SparkSession, target: str) -> str | None:
-    """Run id of the newest published version, or None if nothing is published."""
+def _log(spark: SparkSession, target: str, run_id: str, parts: list[int | None]) -> None:
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = spark.createDataFrame([(run_id, now, part) for part in parts], LOG_SCHEMA)
+    rows.coalesce(1).write.mode("append").parquet(f"{target}/log")
+
+
+def _newest(spark: SparkSession, target: str) -> dict[int | None, str]:
+    """The newest run id of each part; None stands for whole versions."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/log")
-        row = log.agg(F.max("run").alias("run")).first()
-    except Exception as exc:  # a missing folder means nothing was published yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+        return {row.part: row.run for row in log.groupBy("part").agg(F.max("run").alias("run")).collect()}
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # nothing was published yet
+            return {}
         raise
-    return row["run"] if row else None
+
+
+def latest_run(spark: SparkSession, target: str) -> str | None:
+    """Run id of the newest published version, or None if nothing is published."""
+    return max(_newest(spark, target).values(), default=None)
+
+
+def _current_folders(spark: SparkSession, target: str) -> dict[int | None, str]:
+    """Folders that hold the current rows, by part: one for None, or one for each part that has rows."""
+    newest = _newest(spark, target)
+    whole = newest.pop(None, "")
+    parts = {part: f"{target}/data/run={run}/part={part}" for part, run in newest.items() if run > whole}
+    return parts or ({None: f"{target}/data/run={whole}"} if whole else {})
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a published table."""
-    run = latest_run(spark, target)
-    if run is None:
+    folders = _current_folders(spark, target)
+    if not folders:
         raise FileNotFoundError(f"nothing has been published at {target}")
-    return spark.read.parquet(f"{target}/data/run={run}")
+    return spark.read.parquet(*folders.values())
+
+
+def _part(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(PARTS)).cast("int")
+
+
+def rows_beside(changes: DataFrame, target: str, key: str) -> DataFrame | None:
+    """The published rows in the parts which the keys of ``changes`` fall into, None if there are none."""
+    spark = changes.sparkSession
+    folders = _current_folders(spark, target)
+    if None not in folders:
+        touched = {row.part for row in changes.select(_part(key).alias("part")).distinct().collect()}
+        folders = {part: folder for part, folder in folders.items() if part in touched}
+    return spark.read.parquet(*folders.values()) if folders else None
+
+
+def merge_published(
+    changes: DataFrame, target: str, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame], run_id: str | None = None
+) -> None:
+    """Merge ``changes`` into the table at ``target``, writing only the parts that they touch.
+
+    ``merge`` gets the published rows of these parts (None if there are
+    none) and the changes; it must keep at least one row in every part.  A
+    table published as a whole is divided into parts by its first merge.
+    """
+    spark = changes.sparkSession
+    merged = merge(rows_beside(changes, target, key), changes)
+    if changes.isEmpty():
+        if latest_run(spark, target) is None:
+            publish(merged, target, run_id)
+        return
+    run_id = run_id or new_run_id()
+    folder = f"{target}/data/run={run_id}"
+    merged.withColumn("part", _part(key)).write.partitionBy("part").parquet(folder)
+    _log(spark, target, run_id, [row.part for row in spark.read.parquet(folder).select("part").distinct().collect()])
+
+
+def versions(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the whole versions still stored at ``target``, the newest first."""
+    runs = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/log").where("part is null").select("run").distinct().collect()
+    folders = [f"{target}/data/run={run}" for run in sorted((row.run for row in runs), reverse=True)]
+    return [folder for folder in folders if _file_system(spark, folder, "exists")]
+
+
+def prune(spark: SparkSession, target: str, keep: int = 2) -> None:
+    """Remove all but the newest ``keep`` whole versions of the table at ``target``, the oldest first.
+
+    Only versions which this process has published are removed; those of
+    earlier runs are left to the storage's own retention rules.
+    """
+    if keep < 1:
+        raise ValueError("at least the current version must be kept")
+    for folder in reversed(versions(spark, target)[keep:]):
+        if folder in _written:
+            _file_system(spark, folder, "delete", True)
+
+
+def _file_system(spark: SparkSession, folder: str, action: str, *args) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return getattr(path.getFileSystem(spark._jsc.hadoopConfiguration()), action)(path, *args)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Default home of a published table: under the session's warehouse folder."""
+    """Default home of a published table: under the session's warehouse folder.
+
+    Spark's own default for that folder is on the driver's disk, which a
+    cluster's executors don't share, so there the setting is required.
+    """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = base.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder for this job")
     return f"{base}/{name}"
 
 
@@ -99,3 +192,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_location(spark: SparkSession, name: str) -> str:
     """A folder under the checkpoint root that no earlier run has used."""
     return os.path.join(checkpoint_root(spark), name, new_run_id())
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a scratch folder and read again, so that it is computed once and survives lost executors."""
+    folder = scratch_location(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,141 +1,66 @@
 """Keeping the current enrolment state, and module headcounts, up to date from a stream.
 
 The enrolment extract arrives as files of versions, in any order and with
-repeats.  Each micro-batch is handled in ``foreachBatch``:
-
-* its versions (collapsed to the latest per ``e_id`` within the batch) are
-  appended to a change log partitioned by batch id;
-* the current state is the latest version per ``e_id`` over a published
-  snapshot plus the change-log batches after it, so an older version that
-  arrives late never wins and an exact repeat changes nothing;
-* every ``compact_every`` batches the state is published as a new snapshot,
-  which bounds how much of the log a reader has to collapse.
-
-Appending never rewrites earlier data and never deletes anything, so a
-batch that is replayed after a failure (Structured Streaming delivers at
-least once) only appends rows that collapse away again.  Progress is
-checkpointed by Structured Streaming in the given checkpoint folder, so a
-restarted query resumes with the first unprocessed file.
+repeats.  Each micro-batch is merged into a published table, of which only the
+parts that the batch touches are rewritten.  Per enrolment the newest version
+wins, so late versions and exact repeats change nothing, nor does a batch that
+is replayed after a failure (Structured Streaming delivers at least once).
+Progress is checkpointed by Structured Streaming in the given checkpoint
+folder, so a restarted query resumes with the first unprocessed file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from campuslake.operators.versions import latest_version
+from campuslake.operators.versions import latest_version, merge_versions
+from campuslake.plans.enrolments import merge_enrolment_versions
 from campuslake.sources.schemas import SCHEMAS
-from campuslake.sources.sinks import latest_run, new_run_id, publish, read_published, scratch_location, table_location
+from campuslake.sources.sinks import (
+    latest_run, merge_published, new_run_id, publish, read_published, rows_beside, scratch_location, stored, table_location,
+)
 
 KEY = "e_id"
 VERSION = "e_modified"
 ENROLMENT_SCHEMA = SCHEMAS["enrolments"]
-LOG_SCHEMA = T.StructType([*ENROLMENT_SCHEMA.fields, T.StructField("batch", T.LongType(), True)])
+PAIR = ["e_module", "e_student"]
 COUNT_SCHEMA = T.StructType(
     [T.StructField("e_module", T.LongType(), True), T.StructField("learners", T.LongType(), False)]
 )
 
 
-def _batch_run_id(batch_id: int) -> str:
-    """Run ids of stream outputs sort by batch, then by attempt time."""
-    return new_run_id(f"b{batch_id:012d}-")
-
-
-def _batch_of_run(run: str) -> int:
-    return int(run[1:13])
-
-
-def record_batch(batch: DataFrame, target: str, batch_id: int) -> None:
-    """Append one micro-batch of versions to the change log at ``target``."""
-    collapsed = latest_version(batch.select(*ENROLMENT_SCHEMA.names), KEY, VERSION)
-    collapsed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(
-        f"{target}/changes"
-    )
-
-
-def _changes(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{target}/changes")
-    except Exception as exc:  # no batch has been recorded yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
-def state_versions(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
-    """All versions a reader must collapse: the latest snapshot and later log batches.
-
-    With ``before_batch``, batches from that one on are left out (the state
-    as it was before the batch).
-    """
-    parts = []
-    covered = -1
-    run = latest_run(spark, f"{target}/snapshot")
-    if run is not None and (before_batch is None or _batch_of_run(run) < before_batch):
-        covered = _batch_of_run(run)
-        parts.append(read_published(spark, f"{target}/snapshot").select(*ENROLMENT_SCHEMA.names))
-    changes = _changes(spark, target)
-    if changes is not None:
-        keep = F.col("batch") > F.lit(covered)
-        if before_batch is not None:
-            keep = keep & (F.col("batch") < F.lit(before_batch))
-        parts.append(changes.where(keep).select(*ENROLMENT_SCHEMA.names))
-    if not parts:
-        return spark.createDataFrame([], ENROLMENT_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def current_state(spark: SparkSession, target: str, before_batch: int | None = None) -> DataFrame:
-    """The current enrolment state maintained at ``target``."""
-    return latest_version(state_versions(spark, target, before_batch), KEY, VERSION)
-
-
-def compact(spark: SparkSession, target: str, batch_id: int) -> None:
-    """Publish the state up to ``batch_id`` as a snapshot (the log is kept)."""
-    snapshot = current_state(spark, target, before_batch=batch_id + 1)
-    publish(snapshot, f"{target}/snapshot", _batch_run_id(batch_id))
-
-
-def _stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(ENROLMENT_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
-
-
-def run_enrolment_state_stream(
+def run_stream(
     spark: SparkSession,
     source: str,
-    target: str,
     checkpoint: str,
+    apply: Callable[[DataFrame, int], None],
     files_per_batch: int | None = None,
-    compact_every: int = 10,
     available_now: bool = True,
 ):
-    """Start the enrolment-state stream from ``source`` (a folder or glob of Parquet files).
+    """Start a stream of enrolment versions from ``source`` (a folder or glob of Parquet files).
 
-    With ``available_now`` the query processes every file present and then
-    stops (and this call waits for it); otherwise it keeps running and the
-    ``StreamingQuery`` is returned.
+    ``apply`` gets each batch and its number.  With ``available_now`` the query
+    processes every file present and then stops (and this call waits for it);
+    otherwise it keeps running and the ``StreamingQuery`` is returned.
     """
+    reader = spark.readStream.schema(ENROLMENT_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    writer = reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        record_batch(batch, target, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            compact(spark, target, batch_id)
 
-    writer = _stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert).option(
-        "checkpointLocation", checkpoint
-    )
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+def run_enrolment_state_stream(spark: SparkSession, source: str, target: str, checkpoint: str, **options):
+    """Keep the current-state table at ``target``, which ``read_published`` reads; ``options`` are those of ``run_stream``."""
+    return run_stream(spark, source, checkpoint, lambda batch, _: merge_enrolment_versions(batch, target), **options)
 
 
 def enrolment_change_stream(spark: SparkSession, root: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
@@ -149,64 +74,65 @@ def enrolment_change_stream(spark: SparkSession, root: str, target: str | None =
     target = target or table_location(spark, f"enrolment_state/{new_run_id()}")
     checkpoint = checkpoint or scratch_location(spark, "enrolment_change_stream")
     run_enrolment_state_stream(spark, f"{root}/enrolments.parquet*", target, checkpoint)
-    return current_state(spark, target)
+    return read_published(spark, target).select(*ENROLMENT_SCHEMA.names)
+
+
+def _applied(spark: SparkSession, target: str, batch_id: int) -> bool:
+    """Whether the table at ``target``, whose run ids start with a batch number, has this batch."""
+    run = latest_run(spark, target)
+    return run is not None and int(run[1:13]) >= batch_id
+
+
+def enrolled_changes(versions: DataFrame, target: str) -> DataFrame:
+    """``n`` enrolments more (or fewer) that each learner has in a module once ``versions`` join the state at ``target``."""
+    versions = latest_version(versions.select(KEY, VERSION, *PAIR, "e_status"), KEY, VERSION)
+    stored = rows_beside(versions, target, KEY)
+    stored = versions.limit(0) if stored is None else stored.select(*versions.columns)
+    ids = versions.select(F.col(KEY).alias("_id"))
+    stored = stored.join(ids, F.col(KEY).eqNullSafe(F.col("_id")), "left_semi")
+
+    def current(df: DataFrame, n: int) -> DataFrame:
+        return df.where((F.col("e_status") == F.lit("1")) & F.col("e_student").isNotNull()).select(*PAIR, F.lit(n).cast("long").alias("n"))
+
+    both = current(merge_versions(stored, versions, KEY, VERSION), 1).unionByName(current(stored, -1))
+    return both.groupBy(*PAIR).agg(F.sum("n").alias("n")).where("n != 0")
+
+
+def _add_pairs(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Enrolments per module and learner; pairs that fall to 0 stay, so that no part loses all its rows."""
+    rows = changes if stored is None else stored.unionByName(changes)
+    return rows.groupBy(*PAIR).agg(F.sum("n").alias("n"))
 
 
 def update_module_counts(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> None:
-    """Apply one micro-batch to the state and re-count only the modules it can change.
+    """Apply one micro-batch's changes to the learners per module.
 
-    A module's count can change only if a batch version enters it or an
-    enrolment leaves it; those modules are recounted from the state and
-    the counts of all other modules are carried over unchanged.
+    The counts, the enrolments per module and learner, and the state are
+    written in this order, each from what the later ones held before the
+    batch.  A replayed batch skips the tables that already have it.
     """
-    state_target = f"{target}/state"
-    batch = batch.select(*ENROLMENT_SCHEMA.names)
-    changed = batch.select(KEY).distinct()
-    # Collapsing is per enrolment, so only the batch's enrolments need their
-    # earlier versions collapsed to find the modules they leave.
-    earlier = state_versions(spark, state_target, before_batch=batch_id).join(changed, KEY, "left_semi")
-    left = latest_version(earlier, KEY, VERSION).select("e_module")
-    affected = left.unionByName(batch.select("e_module")).distinct()
-    record_batch(batch, state_target, batch_id)
-    versions = state_versions(spark, state_target, before_batch=batch_id + 1)
-    touching = versions.join(affected, "e_module", "left_semi").select(KEY).distinct()
-    relevant = latest_version(versions.join(touching, KEY, "left_semi"), KEY, VERSION)
-    recount = (
-        relevant.where(F.col("e_status") == F.lit("1"))
-        .join(affected, "e_module", "left_semi")
-        .groupBy("e_module")
-        .agg(F.count_distinct("e_student").alias("learners"))
-    )
-    counts_target = f"{target}/counts"
-    if latest_run(spark, counts_target) is not None:
-        kept = read_published(spark, counts_target).join(affected, ["e_module"], "left_anti")
-        recount = kept.unionByName(recount)
-    publish(recount, counts_target, _batch_run_id(batch_id))
-    if batch_id % 10 == 9:
-        compact(spark, state_target, batch_id)
-
-
-def run_module_headcount_stream(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-    available_now: bool = True,
-):
-    """Start the live module headcount stream from ``source``; counts are published at ``target``/counts."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        update_module_counts(spark, batch, target, batch_id)
-
-    writer = _stream(spark, source, files_per_batch).writeStream.foreachBatch(apply).option(
-        "checkpointLocation", checkpoint
-    )
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
+    counts, pairs, state = (f"{target}/{name}" for name in ("counts", "pairs", "state"))
+    changes, run = stored(enrolled_changes(batch, state), "headcount-changes"), new_run_id(f"b{batch_id:012d}-")
+    if not _applied(spark, counts, batch_id):
+        before = rows_beside(changes, pairs, "e_student")
+        marked = changes.select(*PAIR, F.lit(0).cast("long").alias("old"), "n")
+        if before is not None:
+            touched = before.join(changes.select("e_student").distinct(), "e_student", "left_semi")
+            marked = marked.unionByName(touched.select(*PAIR, F.col("n").alias("old"), F.lit(0).cast("long").alias("n")))
+        now = marked.groupBy(*PAIR).agg(F.sum("old").alias("old"), F.sum("n").alias("n"))
+        gained = (F.col("old") + F.col("n") > 0).cast("long") - (F.col("old") > 0).cast("long")
+        learners = now.select("e_module", gained.alias("learners")).where("learners != 0")
+        if latest_run(spark, counts) is not None:
+            learners = read_published(spark, counts).unionByName(learners)
+        publish(learners.groupBy("e_module").agg(F.sum("learners").alias("learners")), counts, run)
+    if not _applied(spark, pairs, batch_id):
+        merge_published(changes, pairs, "e_student", _add_pairs, run)
+    merge_enrolment_versions(batch, state)
+
+
+def run_module_headcount_stream(spark: SparkSession, source: str, target: str, checkpoint: str, **options):
+    """Keep the live module headcounts at ``target``/counts; ``options`` are those of ``run_stream``."""
+    return run_stream(spark, source, checkpoint, lambda batch, n: update_module_counts(spark, batch, target, n), **options)
 
 
 def module_counts(spark: SparkSession, target: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from campuslake.plans.enrolments import enrolment_current_state, merge_enrolment_extract
+from campuslake.plans.enrolments import enrolment_current_state, merge_enrolment_extract, merge_enrolment_versions
 from campuslake.sources.sinks import read_published
 from campuslake.streaming import enrolment_state as es
 from tests.conftest import data_path
@@ -29,18 +29,18 @@ def test_state_stream_survives_restart_and_any_order(spark):
     chunks = _shuffled_parts(spark, root)
     for k, chunk in enumerate(chunks[:5]):
         chunk.coalesce(1).write.parquet(f"{inbox}/p{k:02d}")
-    es.run_enrolment_state_stream(spark, glob, f"{work}/state", f"{work}/ckpt", files_per_batch=1, compact_every=3)
+    es.run_enrolment_state_stream(spark, glob, f"{work}/state", f"{work}/ckpt", files_per_batch=1)
     for k, chunk in enumerate(chunks[5:], start=5):
         chunk.coalesce(1).write.parquet(f"{inbox}/p{k:02d}")
     # restart with the same checkpoint: only the new files are read
-    es.run_enrolment_state_stream(spark, glob, f"{work}/state", f"{work}/ckpt", files_per_batch=2, compact_every=3)
-    state = es.current_state(spark, f"{work}/state")
+    es.run_enrolment_state_stream(spark, glob, f"{work}/state", f"{work}/ckpt", files_per_batch=2)
+    state = read_published(spark, f"{work}/state")
     expected = enrolment_current_state(spark, root)
     assert state.count() == expected.count()
     assert state.exceptAll(expected).count() == 0 and expected.exceptAll(state).count() == 0
     # replaying a batch (at-least-once delivery) changes nothing
-    es.record_batch(chunks[3], f"{work}/state", 1)
-    assert es.current_state(spark, f"{work}/state").exceptAll(expected).count() == 0
+    merge_enrolment_versions(chunks[3], f"{work}/state")
+    assert read_published(spark, f"{work}/state").exceptAll(expected).count() == 0
 
 
 def test_module_headcount_stream_matches_batch_counts(spark):
