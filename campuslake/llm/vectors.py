@@ -2,8 +2,8 @@
 
 Each half of a vector has a codebook of its own, and a pair of codes is a
 cell.  A vector looks for partners cell by cell, nearest first by the summed
-distance of both halves, in as many cells as a sample needs for the target
-recall.  Each partner found is verified by its cosine in double precision.
+distance of both halves, in as many cells as a sample of vectors needs to meet
+the target share of all their partners.  Each partner found is verified by its cosine in double precision.
 """
 
 from __future__ import annotations
@@ -50,19 +50,23 @@ def _cells(x: np.ndarray, books: list[np.ndarray], count: int) -> np.ndarray:
     return np.argsort(total, axis=1, kind="stable")[:, :count]
 
 
-def _fit(sample: np.ndarray, least: float) -> tuple[list[np.ndarray], int]:
-    """Codebooks, and how many cells find the target share of the sample's links."""
-    half = sample.shape[1] // 2
-    books = [_codebook(sample[:, :half], CODES), _codebook(sample[:, half:], CODES)]
-    cells = len(books[0]) * len(books[1])
-    own, ranks = _cells(sample, books, 1)[:, 0], []
-    for i in range(0, len(sample), 500):
-        order = _cells(sample[i : i + 500], books, cells)
-        place = np.argsort(order, axis=1)
-        x, y = np.nonzero(sample[i : i + 500] @ sample.T >= least)
-        ranks.append(place[x, own[y]])
-    needed = int(np.quantile(np.concatenate(ranks), RECALL)) + 1
-    return books, min(cells, max(LEAST_CELLS, 2 * needed))
+def _depth(queries: np.ndarray, books: list[np.ndarray], partners: pa.Table) -> int:
+    """How many cells, nearest first, hold the target share of the queries' partners.
+
+    ``partners`` has ``n`` partners for each ``query`` at home in a ``cell``.
+    Each query counts alike, however many partners it has.
+    """
+    query, cell, n = (partners[c].to_numpy() for c in ("query", "cell", "n"))
+    if not len(query):
+        return 1
+    linked, at = np.unique(query, return_inverse=True)
+    order, rank = np.argsort(at, kind="stable"), np.empty(len(at), np.int64)
+    for i in range(0, len(linked), 500):
+        place = np.argsort(_cells(queries[linked[i : i + 500]], books, len(books[0]) * len(books[1])), axis=1)
+        rows = order[np.searchsorted(at[order], i) : np.searchsorted(at[order], i + 500)]
+        rank[rows] = place[at[rows] - i, cell[rows]]
+    share = np.bincount(rank, n / np.bincount(at, n)[at]).cumsum()
+    return int(np.searchsorted(share, RECALL * share[-1])) + 1
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
@@ -73,7 +77,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     ``component_id`` (the smallest id reachable) and ``kept``.  Vectors that
     are null, zero or hold a null or non-finite component link with nothing.
     Equal vectors are compared once.  The codebooks are fitted to up to
-    ``SAMPLE`` vectors.
+    ``SAMPLE`` vectors, and these are compared with all others to find how many
+    cells to visit.
     """
     spark = embeddings.sparkSession
     folder = new_folder(spark, "near-vectors")
@@ -88,10 +93,30 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     rows = embeddings.select("vec_id", F.when(usable, number).alias("vector"))
     nodes = rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     nodes = stored(nodes, "nodes")
-    drawn = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toArrow().column(0).combine_chunks()
+    drawn = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("node", "vector").toArrow().combine_chunks()
     if not len(drawn):
         return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    books, visits = _fit(_unit(drawn), least)
+    queries, ids = _unit(drawn["vector"].combine_chunks()), drawn["node"].to_numpy()
+    half = queries.shape[1] // 2
+    books = [_codebook(queries[:, :half], CODES), _codebook(queries[:, half:], CODES)]
+    cells = len(books[0]) * len(books[1])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The partners of every query, counted by the cell where they are at home."""
+        for batch in batches:
+            for i in range(0, len(batch), 2000):
+                part = batch.slice(i, 2000)
+                x, node = _unit(part.column("vector")), part.column("node").to_numpy()
+                home, found = _cells(x, books, 1)[:, 0], [np.empty(0, np.int64)]
+                for j in range(0, len(queries), 1000):
+                    query, at = np.nonzero((queries[j : j + 1000] @ x.T >= least) & (ids[j : j + 1000, None] != node))
+                    found.append((j + query) * cells + home[at])
+                key, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"query": key // cells, "cell": key % cells, "n": n})
+
+    partners = nodes.select("node", "vector").mapInArrow(search, "query long, cell long, n long")
+    partners = partners.groupBy("query", "cell").agg(F.sum("n").alias("n")).toArrow()
+    visits = min(cells, max(LEAST_CELLS, 2 * _depth(queries, books, partners)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -88,6 +88,16 @@ def test_vectors_link_by_cosine(spark):
     assert [(r.n_links, r.component_id) for r in found] == [(2, 1), (2, 1), (0, 3), (0, 4), (0, 5), (2, 1)]
 
 
+def test_rare_pairs_are_found_among_many_single_vectors(spark):
+    draw = np.random.default_rng(1)
+    x = draw.normal(size=(6000, 32))
+    x = np.concatenate([x, x[:12] + 0.6 * draw.normal(size=(12, 32))])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vectors.near_vectors(rows, 0.8).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == ((unit @ unit.T >= 0.8).sum(1) - 1).tolist()
+
+
 def test_captures_are_read_back_whole(spark):
     pages = spark.createDataFrame([(1, "http://a", "<p>é"), (2, "http://b", "<p>é"), (3, None, None)], "page_id long, url string, html string")
     target = new_folder(spark, "test-warc")
