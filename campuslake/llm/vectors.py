@@ -15,10 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campuslake.llm.stores import new_folder
+from campuslake.llm.stores import new_folder, read_part, write_blocks
 from campuslake.operators.graph import bipartite_components
 
 SAMPLE, CODES, RECALL, LEAST_CELLS = 10_000, 32, 0.995, 8
+#: Vectors of a cell are compared in blocks of up to so many bytes.
+BLOCK_BYTES = 32_000_000
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -69,6 +71,19 @@ def _depth(queries: np.ndarray, books: list[np.ndarray], partners: pa.Table) ->
     return int(np.searchsorted(share, RECALL * share[-1])) + 1
 
 
+def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the groups of each ``a`` and ``b`` one label, their smallest."""
+    while True:
+        x, y = label[a], label[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(label, np.maximum(x, y), np.minimum(x, y))
+        while ((up := label[label]) != label).any():
+            label[:] = up
+
+
 def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     """Links of a cosine of at least ``least`` between vectors, and the groups that they connect.
 
@@ -130,26 +145,49 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
                     ["cell", "home", "node", "copies", "vector"],
                 )
 
-    def compare(table: pa.Table) -> pa.Table:
-        """Visitors of a cell against the vectors at home in it, in blocks."""
-        node, copies, x = table["node"].to_numpy(), table["copies"].to_numpy(), _unit(table["vector"].combine_chunks())
-        home = np.flatnonzero(table["home"].to_numpy())
-        links, label = np.zeros(len(node), np.int64), node.copy()
-        changed = True
-        while changed:  # until the smallest node has reached all that are linked in this cell
-            before, links = label.copy(), np.zeros(len(node), np.int64)
-            for i in range(0, len(node), 1000):
-                for j in range(0, len(home), 1000):
-                    near = x[i : i + 1000] @ x[home[j : j + 1000]].T >= least
-                    links[i : i + 1000] += near @ copies[home[j : j + 1000]]
-                    high = np.iinfo(np.int64).max
-                    label[i : i + 1000] = np.minimum(label[i : i + 1000], np.where(near, label[home[j : j + 1000]], high).min(1))
-                    label[home[j : j + 1000]] = np.minimum(label[home[j : j + 1000]], np.where(near, label[i : i + 1000, None], high).min(0))
-            changed = bool((label != before).any())
-        return pa.table({"node": node, "links": links, "hub": label})
-
-    found = nodes.mapInArrow(place, "cell long, home boolean, node long, copies long, vector array<double>")
-    found = stored(found.groupBy("cell").applyInArrow(compare, "node long, links long, hub long"), "found")
+    row = np.dtype([("node", "<i8"), ("copies", "<i8"), ("vector", "<f8", (queries.shape[1],))])
+    most = max(1, BLOCK_BYTES // row.itemsize)
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write a task's rows, which are sorted by cell, to a file and tell where its blocks are."""
+
+        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in filter(len, batches):
+                rows = np.empty(len(batch), row)
+                rows["node"], rows["copies"], rows["vector"] = batch.column("node"), batch.column("copies"), _unit(batch.column("vector"))
+                yield 2 * batch.column("cell").to_numpy() + batch.column("home").to_numpy(zero_copy_only=False), rows
+
+        uri, blocks = write_blocks(f"{folder}/blocks", parts(), most)
+        if blocks:
+            key, start, n = np.array(blocks).T
+            yield pa.RecordBatch.from_pydict({"cell": key // 2, "home": key % 2 == 1, "uri": [uri] * len(key), "start": start, "n": n})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Visitors of a cell, or vectors at home in it, against those at home: one pair of blocks at a time."""
+        for batch in batches:
+            for pair in batch.to_pylist():
+                x, y = (read_part(pair[f"{side}uri"], row, pair[f"{side}start"], pair[f"{side}n"]) for side in ("", "to_"))
+                node, at = np.unique(np.concatenate([x["node"], y["node"]]), return_inverse=True)
+                links, label = np.zeros(len(node), np.int64), np.arange(len(node))
+                for i in range(0, len(x), 1000):
+                    left = np.ascontiguousarray(x["vector"][i : i + 1000])
+                    for j in range(0, len(y), 1000):
+                        near = left @ y["vector"][j : j + 1000].T >= least
+                        links[at[i : i + 1000][: len(left)]] += near @ y["copies"][j : j + 1000]
+                        a, b = np.nonzero(near)
+                        _join(label, at[i + a], at[len(x) + j + b])
+                told = (links > 0) | (label != np.arange(len(node)))
+                yield pa.RecordBatch.from_pydict({"node": node[told], "links": links[told], "hub": node[label[told]]})
+
+    placed = nodes.mapInArrow(place, "cell long, home boolean, node long, copies long, vector array<double>")
+    # by node too, so that a busy cell is dealt to several tasks
+    placed = placed.repartitionByRange("cell", "node").sortWithinPartitions("cell", "home")
+    blocks = stored(placed.mapInArrow(save, "cell long, home boolean, uri string, start long, n long"), "places")
+    homes = blocks.where("home").select("cell", *(F.col(c).alias(f"to_{c}") for c in ("uri", "start", "n")))
+    pairs = blocks.drop("home").join(homes, "cell")
+    work = pairs.agg(F.sum(F.col("n").cast("double") * F.col("to_n"))).first()[0]
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(work / most**2))
+    found = stored(pairs.repartition(tasks, "uri", "start", "to_uri", "to_start").mapInArrow(compare, "node long, links long, hub long"), "found")
     hubs = found.select("node", "hub").union(found.select("hub", "hub"))
     answer = found.groupBy("node").agg(F.sum("links").alias("links")).join(bipartite_components(hubs, "node", "hub"), "node")
     answer = stored(nodes.join(answer, "node").select("vector", "links", "component"), "answer")

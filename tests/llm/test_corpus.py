@@ -98,6 +98,27 @@ def test_rare_pairs_are_found_among_many_single_vectors(spark):
     assert [r.n_links for r in found] == ((unit @ unit.T >= 0.8).sum(1) - 1).tolist()
 
 
+def test_a_busy_cell_is_compared_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", 10_000)
+    read = vectors.read_part
+
+    def noted(uri, dtype, start, count):
+        assert count * dtype.itemsize <= 10_000
+        return read(uri, dtype, start, count)
+
+    monkeypatch.setattr(vectors, "read_part", noted)
+    x = np.random.default_rng(2).normal(size=(1500, 8)) * 0.05 + 1
+    x[:, 0] += np.arange(1500) % 3 * 9  # three groups of close vectors
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vectors.near_vectors(rows, 0.9).orderBy("vec_id").collect()
+    near = unit @ unit.T >= 0.9
+    group = np.arange(1500)
+    while (low := np.where(near, group, 1500).min(1)).tolist() != group.tolist():
+        group = low
+    assert [(r.n_links, r.component_id) for r in found] == list(zip((near.sum(1) - 1).tolist(), group.tolist()))
+
+
 def test_captures_are_read_back_whole(spark):
     pages = spark.createDataFrame([(1, "http://a", "<p>é"), (2, "http://b", "<p>é"), (3, None, None)], "page_id long, url string, html string")
     target = new_folder(spark, "test-warc")
