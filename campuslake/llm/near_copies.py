@@ -30,6 +30,10 @@ from campuslake.operators.graph import bipartite_components
 
 #: Shingles in more than this share of a task's documents, and in so many of them, may be frequent.
 FREQUENT_SHARE, FREQUENT_LEAST = 0.002, 8
+#: Sets of more shingles have no pairs in the index.
+PAIRED = 500
+#: Index entries that a task holds before it passes them on.
+ENTRIES = 200_000
 #: Up to so many documents to compare, their ids are broadcast rather than shuffling the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -93,28 +97,46 @@ def _entries(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
     """Index entries ``(entry, node, size, place)`` of every document's prefix."""
     frequent, order = _frequent(documents, width)
 
+    def prefix(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index entries of a set, and their places in the order."""
+        size = len(tokens)
+        spare = size - -(-size * threshold.numerator // threshold.denominator)  # tokens that a partner may lack
+        at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
+        often = frequent[at] == tokens if len(frequent) else np.zeros(size, bool)
+        single = tokens[~often][: spare + 1]
+        entry, place = [single], [np.arange(len(single))]
+        if len(single) <= spare:
+            left = tokens[often][np.argsort(order[at[often]])][: spare + 2 - len(single)]
+            if size <= PAIRED:
+                a, b = np.triu_indices(len(left), 1)
+                entry.append(mix(left[a] + mix(left[b])))
+                place.append(len(single) + a)
+            if size * threshold.denominator >= PAIRED * threshold.numerator:  # a partner may have no pairs
+                alone = left[: spare + 1 - len(single)]
+                entry.append(alone)
+                place.append(len(single) + np.arange(len(alone)))
+        return np.concatenate(entry), np.concatenate(place)
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(out: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            entry, node, size, place = (np.concatenate(c) for c in zip(*out))
+            return pa.RecordBatch.from_pydict({"entry": entry.view(np.int64), "node": node, "size": size, "place": place})
+
         for batch in batches:
-            out, seen = [], set()
+            out, held, seen = [], 0, set()
             for tokens in _sets(batch, width):
                 size, node = len(tokens), _node(tokens)
                 if not size or node in seen:
                     continue
                 seen.add(node)
-                spare = size - -(-size * threshold.numerator // threshold.denominator)  # tokens that a partner may lack
-                at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
-                often = frequent[at] == tokens if len(frequent) else np.zeros(size, bool)
-                single = tokens[~often][: spare + 1]
-                place, entry = np.arange(len(single)), single
-                if len(single) <= spare:
-                    left = tokens[often][np.argsort(order[at[often]])][: spare + 2 - len(single)]
-                    a, b = np.triu_indices(len(left), 1)
-                    entry = np.concatenate([single, mix(left[a] + mix(left[b]))])
-                    place = np.concatenate([place, len(single) + a])
+                entry, place = prefix(tokens)
                 out.append((entry, np.full(len(entry), node), np.full(len(entry), size), place))
+                held += len(entry)
+                if held >= ENTRIES:
+                    yield table(out)
+                    out, held = [], 0
             if out:
-                entry, node, size, place = (np.concatenate(c) for c in zip(*out))
-                yield pa.RecordBatch.from_pydict({"entry": entry.view(np.int64), "node": node, "size": size, "place": place})
+                yield table(out)
 
     return documents.select("text").mapInArrow(index, "entry long, node long, size long, place long").distinct()
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -66,6 +67,23 @@ def test_near_copies_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_long_near_copies_make_few_index_entries(spark):
+    draw = random.Random(4)
+    base = [f"w{i}" for i in range(2000)]
+    texts = [" ".join(w if draw.random() > 0.005 else f"x{draw.random()}" for w in base) for _ in range(20)]
+    entries = near_copies._entries(_documents(spark, texts).coalesce(1), 5, Fraction("0.8"))
+    assert entries.groupBy("node").count().agg(F.max("count")).first()[0] <= 2000
+    assert {r.component_id for r in near_copies.near_copies(_documents(spark, texts)).collect()} == {0}
+
+
+@pytest.mark.parametrize("words", [495, 505, 560])
+def test_near_copies_link_across_the_size_where_pairs_end(spark, words):
+    base = [f"w{i}" for i in range(words)]
+    texts = [" ".join(base[:n]) for n in range(words - 40, words + 1, 4)] * 2
+    found = near_copies.near_copies(_documents(spark, texts), 3, "0.9").collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_leaks_are_found_and_clean_texts_left(spark):
     item = " ".join(f"word{i}" for i in range(30))
     docs = _documents(spark, [f"before {item.upper()} after", item, " ".join(reversed(item.split())), None, ""])
