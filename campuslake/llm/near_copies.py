@@ -9,6 +9,9 @@ two are frequent or one is rare.  Sets that share an index entry are compared by
 place in the prefix and a parity bitmap, which rule out only pairs below the
 threshold, and then exactly.
 
+Of entries that very many sets share, only neighbours are compared at first;
+then all sets that these links have not connected, by pairs of blocks.
+
 Documents with equal sets are one node throughout.  Since only connected
 groups are wanted, nodes already connected are not compared again.
 """
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from campuslake.llm.ragged import groups_of
 from campuslake.llm.shingles import mix, shingles
-from campuslake.llm.stores import new_folder
+from campuslake.llm.stores import new_folder, read_part, write_blocks
 from campuslake.operators.graph import bipartite_components
 
 #: Shingles in more than this share of a task's documents, and in so many of them, may be frequent.
@@ -34,6 +37,10 @@ FREQUENT_SHARE, FREQUENT_LEAST = 0.002, 8
 PAIRED = 500
 #: Index entries that a task holds before it passes them on.
 ENTRIES = 200_000
+#: An index entry with more sets is busy: its sets are compared in blocks of so many.
+BUSY = 10_000
+#: With how many sets next to it each set of a busy entry is compared at first.
+NEIGHBOURS = 4
 #: Up to so many documents to compare, their ids are broadcast rather than shuffling the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -144,11 +151,13 @@ def _entries(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
 def _candidates(entries: DataFrame, threshold: Fraction, every: bool) -> DataFrame:
     """Pairs of nodes that share an entry and may reach the threshold, unless they have the same ``label``.
 
-    Unless ``every``, a task leaves out pairs whose labels it has joined by others.
+    Unless ``every``, a task leaves out pairs whose labels it has joined by
+    others, and busy entries give pairs of neighbours only.  With ``every``,
+    busy entries are left to ``_busy_candidates``.
     """
     ratio = float(threshold)
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch], reach: int | None = None) -> Iterator[pa.RecordBatch]:
         parent: dict[int, int] = {}
 
         def root(x: int) -> int:
@@ -162,7 +171,7 @@ def _candidates(entries: DataFrame, threshold: Fraction, every: bool) -> DataFra
             )
             bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(-1, 4)
             at, step, found = np.arange(len(entry)), 0, set()
-            while len(at):  # each row with the one so many steps behind it
+            while len(at) and step != reach:  # each row with the one so many steps behind it
                 step += 1
                 at = at[at + step < len(entry)]
                 at = at[entry[at] == entry[at + step]]
@@ -187,14 +196,74 @@ def _candidates(entries: DataFrame, threshold: Fraction, every: bool) -> DataFra
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = pa.concat_tables([kept, rows]) if kept is not None else rows
+            if reach:
+                yield from compare(rows)
+                kept = rows.slice(max(len(rows) - reach, 0))
+                continue
             last = rows.column("entry").to_numpy()
             cut = int(np.searchsorted(last, last[-1])) if len(last) else 0  # the last entry may go on
             yield from compare(rows.slice(0, cut))
             kept = rows.slice(cut)
-        if kept is not None:
+        if kept is not None and not reach:
             yield from compare(kept)
 
-    return entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(pair, "a long, b long").distinct()
+    few, busy = entries.where(F.col("n") <= BUSY), entries.where(F.col("n") > BUSY)
+    pairs = few.repartition("entry").sortWithinPartitions("entry").mapInArrow(pair, "a long, b long")
+    if not every and not busy.isEmpty():
+        dealt = busy.repartitionByRange("entry", "node").sortWithinPartitions("entry", "node")
+        pairs = pairs.union(dealt.mapInArrow(lambda batches: pair(batches, NEIGHBOURS), "a long, b long"))
+    return pairs.distinct()
+
+
+def _busy_candidates(entries: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    """What ``_candidates`` gives for other entries, for busy ones.
+
+    Sets stand in blocks by ``label``, and pairs of blocks with one and the
+    same label are left out.  ``folder`` takes the blocks.
+    """
+    ratio, most, spark = float(threshold), BUSY, entries.sparkSession
+    row = np.dtype([("node", "<i8"), ("size", "<i8"), ("place", "<i8"), ("label", "<i8"), ("bits", "<u8", (4,))])
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for batch in filter(len, batches):
+                rows = np.empty(len(batch), row)
+                for name in ("node", "size", "place", "label"):
+                    rows[name] = batch.column(name)
+                rows["bits"] = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(-1, 4)
+                yield batch.column("entry").to_numpy(), rows
+
+        uri, blocks = write_blocks(f"{folder}/blocks", parts(), most)
+        if blocks:
+            entry, start, n = np.array(blocks).T
+            low, high = ([int(read_part(uri, row, int(i), 1)["label"][0]) for i in at] for at in (start, start + n - 1))
+            yield pa.RecordBatch.from_pydict({"entry": entry, "uri": [uri] * len(entry), "start": start, "n": n, "low": low, "high": high})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for blocks in batch.to_pylist():
+                x, y = (read_part(blocks[f"{to}uri"], row, blocks[f"{to}start"], blocks[f"{to}n"]) for to in ("", "to_"))
+                for i in range(0, len(x), 1000):
+                    for j in range(0, len(y), 1000):
+                        a, b = x[i : i + 1000], y[j : j + 1000]
+                        total = a["size"][:, None] + b["size"]
+                        least = np.ceil(total * ratio / (1 + ratio) - 1e-6)
+                        rest = np.minimum((a["size"] - a["place"])[:, None], b["size"] - b["place"])
+                        p, q = np.nonzero((a["label"][:, None] != b["label"]) & (rest >= least))
+                        close = np.bitwise_count(a["bits"][p] ^ b["bits"][q]).sum(axis=1) <= (total - 2 * least)[p, q]
+                        p, q = a["node"][p[close]], b["node"][q[close]]
+                        yield pa.RecordBatch.from_pydict({"a": np.minimum(p, q), "b": np.maximum(p, q)})
+
+    dealt = entries.where(F.col("n") > BUSY).select("entry", "node", "size", "place", "label", "bits")
+    dealt = dealt.repartitionByRange("entry", "label", "node").sortWithinPartitions("entry", "label")
+    schema = "entry long, uri string, start long, n long, low long, high long"
+    dealt.mapInArrow(save, schema).write.parquet(f"{folder}/places")
+    blocks = spark.read.schema(schema).parquet(f"{folder}/places")
+    others = blocks.select("entry", *(F.col(c).alias(f"to_{c}") for c in blocks.columns[1:]))
+    pairs = blocks.join(others, "entry").where("struct(uri, start) <= struct(to_uri, to_start)")
+    pairs = pairs.where("low != high or to_low != to_high or low != to_low")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), pairs.count() // 20)
+    return pairs.repartition(tasks, "uri", "start", "to_uri", "to_start").mapInArrow(compare, "a long, b long").distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -239,11 +308,12 @@ def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") ->
     nodes = stored(nodes, "distinct")
 
     entries = stored(_entries(documents, width, threshold), "entries")
-    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
+    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(shared, "entry").join(nodes.select("node", "bits"), "node"), "shared")
 
     pairs = stored(_candidates(entries.withColumn("label", F.col("node")), threshold, False), "pairs-0")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(entries.where(F.col("n") > BUSY).select("node"))
+    wanted = wanted.distinct().join(nodes, "node").select("node", "doc_id")
     wanted = stored(wanted, "compared")
     ids = wanted.select("doc_id").distinct()
     if ids.count() <= BROADCAST_IDS:
@@ -267,7 +337,10 @@ def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") ->
         if attempt == 2:
             break
         labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
-        more = _candidates(labelled.drop("component"), threshold, True).join(pairs, ["a", "b"], "left_anti")
+        more = _candidates(labelled.drop("component"), threshold, True)
+        if not entries.where(F.col("n") > BUSY).isEmpty():
+            more = more.union(_busy_candidates(labelled, threshold, f"{folder}/busy")).distinct()
+        more = more.join(pairs, ["a", "b"], "left_anti")
         links = links.union(stored(_links(more, sets, threshold), f"links-{attempt}"))
 
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))

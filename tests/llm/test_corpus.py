@@ -52,7 +52,9 @@ def test_token_files_hold_whole_texts_in_order(spark):
         start += len(expected)
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("busy", [near_copies.BUSY, 7])
+def test_near_copies_equal_brute_force(spark, monkeypatch, busy):
+    monkeypatch.setattr(near_copies, "BUSY", busy)
     draw = random.Random(3)
     base = [f"w{i}" for i in range(60)]
     texts = [None, "", "one two"] + [" ".join(w if draw.random() > 0.02 else f"x{draw.random()}" for w in base) for _ in range(60)]
