@@ -37,12 +37,14 @@ def groups_of(column: pa.Array, characters: int = 4_000_000) -> Iterator[list[st
 
 
 class _Numbers(dict):
-    """Numbers keys in the order in which they first appear and lists the new ones."""
+    """Numbers keys in the order in which they first appear, lists the new ones and adds up their bytes, roughly."""
 
     def __init__(self):
         self.fresh: list = []
+        self.size = 0
 
     def __missing__(self, key):
+        self.size += 200 + 5 * len(key if isinstance(key, str) else key[0])
         number = self[key] = len(self)
         self.fresh.append(key)
         return number
@@ -82,11 +84,11 @@ class PieceTable:
     one-element tuple, since it has no space before it.  ``encode`` turns a
     list of new words into one flat array of ids and the number of ids of
     each.  Where two spaces meet or other white space follows one, ``split``
-    cuts the text instead.  The tables start afresh beyond ``limit`` pieces
-    and twice as many words, which bounds a worker's memory.
+    cuts the text instead.  The tables of pieces and of words start afresh
+    beyond ``limit`` bytes each, which bounds a worker's memory.
     """
 
-    def __init__(self, words, encode, split, limit: int = 400_000):
+    def __init__(self, words, encode, split, limit: int = 60_000_000):
         self.words, self.encode, self.split, self.limit = words, encode, split, limit
         self.pieces, self.piece_ids = _Numbers(), _Ids()
         self.known, self.word_ids = _Numbers(), _Ids()
@@ -109,9 +111,9 @@ class PieceTable:
 
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
-        if len(self.pieces) > self.limit:
+        if self.pieces.size > self.limit:
             self.pieces, self.piece_ids = _Numbers(), _Ids()
-        if len(self.known) > 2 * self.limit:
+        if self.known.size > self.limit:
             self.known, self.word_ids = _Numbers(), _Ids()
         pieces = [self._cut(text) for text in texts]
         if fresh := self.pieces.take_fresh():
