@@ -27,13 +27,14 @@ from tokenizers import Tokenizer
 
 from campuslake.llm.ragged import PieceTable, gather, groups_of, list_array, sums
 from campuslake.llm.stores import new_folder, read_array, write_file
+from campuslake.llm.token_counts import word_splitter
 from campuslake.sources.sinks import stored
 
 BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Tokens of texts that are aligned together, unless one text has more.
 TOKENS = 250_000
-#: Pairs that a product makes at a time, unless one row has more.
-PAIRS = 4_000_000
+#: Pairs that a product makes, or a task counts, at a time; a single row of a product may have more.
+PAIRS = 1_000_000
 
 
 class Rows(NamedTuple):
@@ -117,14 +118,14 @@ class Vocabulary(NamedTuple):
 
 def _word_table(tokenizer: Tokenizer) -> PieceTable:
     """Encodes whole texts under a byte-level tokenizer; each word is encoded when first met."""
-    split = tokenizer.pre_tokenizer.pre_tokenize_str
+    words_of = word_splitter(tokenizer)
 
     def words(piece) -> list[str]:
-        text = piece[0] if isinstance(piece, tuple) else " " + piece
-        return [text[start:end] for _, (start, end) in split(text)]
+        return words_of(piece[0] if isinstance(piece, tuple) else " " + piece)
 
     def encode(fresh: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return _flat([e.ids for e in tokenizer.encode_batch(fresh, add_special_tokens=False)])
+        found = tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(fresh))
 
     return PieceTable(words, encode, split=re.compile(r" (?=\S)").split)  # a space before something else begins a word
 

@@ -16,7 +16,7 @@ import functools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -44,6 +44,16 @@ ZONE = "array<struct<at: long, before: long>>"
 ENDS = f"digest string, border long, left {ZONE}, right {ZONE}, total long"
 
 
+def word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
+    """Splits a text into the words that a byte-level tokenizer encodes separately."""
+    split, own_split = regex.compile(SPLIT_PATTERN).findall, tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def words_of(text: str) -> list[str]:
+        return [text[start:end] for _, (start, end) in own_split(text)] if _NEW_LETTERS(text) else split(text)
+
+    return words_of
+
+
 class WordCounter(dict):
     """Tokens of each word, by the tokenizer itself when a word is first met."""
 
@@ -57,8 +67,7 @@ class WordCounter(dict):
         special = [token["content"] for token in parts["added_tokens"]]
         self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.longest_special = max(map(len, special), default=0)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.own_split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.words_of = word_splitter(self.tokenizer)
         self.room = REMEMBERED
 
     def __missing__(self, word: str) -> int:
@@ -69,11 +78,6 @@ class WordCounter(dict):
         n = self[word] = len(self.tokenizer.encode(word, add_special_tokens=False))
         return n
 
-    def words_of(self, text: str) -> list[str]:
-        if _NEW_LETTERS(text):
-            return [text[start:end] for _, (start, end) in self.own_split(text)]
-        return self.split(text)
-
     def words(self, text: str) -> list[str]:
         """The words that are encoded separately; put together they are the text."""
         if self.special is None or not self.special.search(text):
