@@ -9,7 +9,10 @@ parameters (most take ``as_of``).  Run one from the command line with
 from __future__ import annotations
 
 from campuslake.streaming import enrolment_state
-from campuslake.plans import analytics, calendar, enrolments, learners, quality, refresh, report, risk, teaching, timetable
+from campuslake.plans import (
+    analytics, attendance, availability, calendar, catalogue, census, enrolments, learners, people, progress, quality, refresh, report,
+    risk, teaching, timetable,
+)
 
 JOBS = {
     "learner_enrolment_report": report.learner_enrolment_report,
@@ -79,4 +82,14 @@ JOBS = {
     "published_version_prune": enrolments.published_version_prune,
     "learners_missing_from_report": quality.learners_missing_from_report,
     "college_reports_refresh": refresh.college_reports_refresh,
+    "census_report_changes": census.census_report_changes,
+    "lesson_cover_options": availability.lesson_cover_options,
+    "unavoidable_module_clashes": availability.unavoidable_module_clashes,
+    "team_meeting_times": availability.team_meeting_times,
+    "activities_missing_from_timetable": timetable.activities_missing_from_timetable,
+    "retention_curve": progress.retention_curve,
+    "course_paths": progress.course_paths,
+    "learners_on_site": attendance.learners_on_site,
+    "college_catalogue": catalogue.college_catalogue,
+    "duplicate_learners": people.duplicate_learners,
 }

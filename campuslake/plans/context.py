@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from campuslake.functions.dates import DEFAULT_AS_OF, as_of_literal, as_of_value, ts_literal
 from campuslake.operators.versions import latest_version
@@ -24,7 +25,7 @@ class RunContext:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, enrolment_state: str | None = None,
-                 week_map: DataFrame | None = None):
+                 week_map: DataFrame | None = None, recorded_by=None, history: str | None = None):
         self.spark = spark
         self.tables = Tables(spark, root)
         self.as_of_value = as_of_value(as_of)
@@ -33,6 +34,11 @@ class RunContext:
         self.enrolment_state = enrolment_state or spark.conf.get(ENROLMENT_STATE_SETTING, None) or None
         # The college's own map from week patterns to lesson dates, if it keeps one.
         self.week_map = week_map
+        # A past moment: enrolments are then read as they had been recorded by it,
+        # from the published ``history`` (see ``enrolment_history``) or else from the extract's versions.
+        self.recorded_by = None if recorded_by is None else as_of_literal(recorded_by)
+        self.history = history
+        self._stored = False
 
     @property
     def as_of(self) -> Column:
@@ -62,11 +68,19 @@ class RunContext:
         Read from a published state table when the run names one (see
         ``enrolment_current_state``), otherwise collapsed from the extract.
         """
+        if self.recorded_by is not None:
+            recorded = F.col("e_modified") <= self.recorded_by
+            if self.history is None:
+                return latest_version(self.tables.enrolments.where(recorded), "e_id", "e_modified")
+            held = F.col("valid_to").isNull() | (F.col("valid_to") > self.recorded_by)
+            return read_published(self.spark, self.history).where(recorded & held).drop("valid_to")
         if self.enrolment_state is not None:
             return read_published(self.spark, self.enrolment_state)
         return latest_version(self.tables.enrolments, "e_id", "e_modified")
 
     def store_enrolments(self) -> None:
         """Collapse the extract's versions once, for a job that reads the enrolments several times."""
-        if self.enrolment_state is None:
+        published = self.history if self.recorded_by is not None else self.enrolment_state
+        if published is None and not self._stored:
+            self._stored = True
             self.enrolments = stored(self.enrolments, "enrolments")

@@ -117,13 +117,18 @@ def learner_enrolment_report(
     student_reference: str | None = None,
     enrolment_state: str | None = None,
     application_pattern: str | None = None,
+    recorded_by=None,
+    history: str | None = None,
 ) -> DataFrame:
     """The learner enrolment form for every cohort learner (or one, by reference).
 
     ``enrolment_state`` names a published current-state table to read
     enrolments from instead of collapsing the extract's versions.
     ``application_pattern`` is the college's own ``LIKE`` pattern for this
-    year's application references.
+    year's application references.  With ``recorded_by``, a past moment,
+    enrolments are read as they had been recorded by then: from the published
+    ``history`` (see ``enrolment_history``), or from the extract's own versions.
     """
-    return learner_enrolment_report_frame(RunContext(spark, root, as_of, enrolment_state), student_reference, application_pattern)
+    ctx = RunContext(spark, root, as_of, enrolment_state, recorded_by=recorded_by, history=history)
+    return learner_enrolment_report_frame(ctx, student_reference, application_pattern)
 

@@ -22,7 +22,7 @@ from campuslake.operators.recurrence import academic_year_of, expand_week_patter
 from campuslake.operators.updates import update_from
 from campuslake.plans.calendar import Horizon, horizon
 from campuslake.plans.context import RunContext
-from campuslake.sources.sinks import checkpoint_root, latest_run, publish, read_published, table_location
+from campuslake.sources.sinks import checkpoint_root, latest_run, publish, read_published, stored, table_location
 
 OCCURRENCE_KEY = ("activity_id", "staff_id", "activity_time")
 SLOT_COLUMNS = ["calendar_date", "lesson_num"]
@@ -331,6 +331,7 @@ def staff_week_timetable(
     week_number: int | None = None,
     target: str | None = None,
     refresh: bool = True,
+    week_map: DataFrame | None = None,
 ) -> DataFrame:
     """One teacher's week as read from the refreshed timetable table.
 
@@ -340,11 +341,12 @@ def staff_week_timetable(
     (and refreshed only if nothing is published yet).  Without a
     ``week_number`` the week of ``as_of`` is shown; without a
     ``staff_reference`` the teacher with most lessons in that week
-    (smallest reference on ties).
+    (smallest reference on ties).  ``week_map`` is the college's own map of
+    week patterns to lesson dates, if it keeps one.
     """
     target = target or table_location(spark, "teacher_timetable")
     if refresh or latest_run(spark, target) is None:
-        refresh_teacher_timetable(spark, root, target, as_of)
+        refresh_teacher_timetable(spark, root, target, as_of, week_map)
     table = read_published(spark, target).select(*TIMETABLE_COLUMNS)
     if week_number is None:
         ctx = RunContext(spark, root, as_of)
@@ -364,6 +366,40 @@ def staff_week_timetable(
     return week.where(F.col("staff_reference") == F.lit(staff_reference))
 
 
+def activities_missing_from_timetable_frame(ctx: RunContext) -> DataFrame:
+    h = horizon(ctx.tables, ctx.as_of_value)
+    if h.start_of_week is None:
+        raise RefreshRefused(f"no lesson slot on {ctx.as_of_value.date()}; there is no timetable to compare with")
+    start, end = F.col("a_start"), F.col("a_end")
+    acts = ctx.tables.activities.where(
+        (start > ts_literal(h.year_start)) & (start <= ctx.year_end) & (end.isNull() | (end >= ctx.as_of))
+    )
+    lessons = stored(dated_lessons(ctx, acts.select("a_id", "a_start", "a_end", "a_weekpattern")), "lessons")
+    slots = ctx.tables.lesson_slots.where(F.col("start_of_week") >= date_literal(h.start_of_week))
+    listed = overlapping_slots(slots, lessons, "start_time", "end_time", "mapped_date", "mapped_end", [])
+    links = ctx.tables.staff_activity.join(ctx.tables.staff.select(F.col("staff_id").alias("sa_activitystaff")), "sa_activitystaff", "left_semi")
+    marks = {"_lessons": lessons.select("a_id"), "_staff": links.select(F.col("sa_activity").alias("a_id")), "_slots": listed.select("a_id")}
+    for name, ids in marks.items():
+        acts = acts.join(ids.distinct().withColumn(name, F.lit(True)), "a_id", "left")
+    in_time = F.coalesce(end > ts_literal(h.from_date), F.lit(False))
+    reason = (
+        F.when(end.isNull(), "no_end")
+        .when(~in_time, "ends_too_soon")
+        .when(start > ts_literal(h.to_date), "starts_too_late")
+        .when(F.col("a_weekpattern").isNull(), "no_pattern")
+        .when(F.col("_lessons").isNull(), "no_lessons")
+        .when(F.col("_staff").isNull(), "no_known_staff")
+        .when(F.col("_slots").isNull(), "no_slot")
+    )
+    missing = acts.select(F.col("a_id").alias("activity_id"), "a_reference", reason.alias("reason"))
+    return missing.where("reason is not null")
+
+
+def activities_missing_from_timetable(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, week_map: DataFrame | None = None) -> DataFrame:
+    """Unfinished activities of this year that the teacher timetable does not show, each with the first reason that applies."""
+    return activities_missing_from_timetable_frame(RunContext(spark, root, as_of, week_map=week_map))
+
+
 def teacher_weekly_hours_frame(ctx: RunContext) -> DataFrame:
     occ = horizon_occurrences(ctx)
     return occ.groupBy("staff_id", week_start(F.col("activity_time")).alias("week_start")).agg(

@@ -8,7 +8,8 @@ A published table lives in a folder with two parts:
   write has committed.
 
 A keyed table may also be kept in parts, by a hash of its key.  Merging then
-writes only the parts that it touches, with one log row for each.
+writes only the parts that it touches, with one log row for each.  The number
+of parts grows with the table, so that a few changes touch little of it.
 
 Readers take the newest logged version, or that of every part.  A run that fails or is stopped
 before its log row is written leaves the previous version current, and a
@@ -19,13 +20,15 @@ publishing is safe to retry.  Old versions stay until ``prune`` is called.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 import tempfile
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +37,14 @@ LOG_SCHEMA = T.StructType(
         T.StructField("run", T.StringType(), False),
         T.StructField("published_at", T.TimestampNTZType(), False),
         T.StructField("part", T.IntegerType(), True),
+        T.StructField("parts", T.IntegerType(), True),
+        T.StructField("rows", T.LongType(), True),
     ]
 )
-#: Parts of a table that is merged by key.  Where Spark's shuffle partitions are a multiple, a task writes one part.
+#: Least number of parts of a table that is merged by key.  Where Spark's shuffle partitions are a multiple, a task writes one part.
 PARTS = 32
+#: Rows of a part; a table is divided anew, into twice as many parts or more, when they hold twice as many on average.
+PART_ROWS = 100_000
 #: Version folders that this process has written, the only ones that it may remove.
 _written: set[str] = set()
 
@@ -54,58 +61,79 @@ def publish(df: DataFrame, target: str, run_id: str | None = None) -> str:
     spark = df.sparkSession
     df.write.mode("errorifexists").parquet(f"{target}/data/run={run_id}")
     _written.add(f"{target}/data/run={run_id}")
-    _log(spark, target, run_id, [None])
+    _log(spark, target, run_id, [(None, None, None)])
     return run_id
 
 
-def _log(spark: SparkSession, target: str, run_id: str, parts: list[int | None]) -> None:
+def _log(spark: SparkSession, target: str, run_id: str, parts: list[tuple[int | None, int | None, int | None]]) -> None:
+    """Make a run's whole version, or its parts as (part, of how many, rows), current."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = spark.createDataFrame([(run_id, now, part) for part in parts], LOG_SCHEMA)
+    rows = spark.createDataFrame([(run_id, now, *part) for part in parts], LOG_SCHEMA)
     rows.coalesce(1).write.mode("append").parquet(f"{target}/log")
 
 
-def _newest(spark: SparkSession, target: str) -> dict[int | None, str]:
-    """The newest run id of each part; None stands for whole versions."""
+def _newest(spark: SparkSession, target: str) -> list[Row]:
+    """The newest log row of each part of each division, and of the whole versions."""
     try:
         log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/log")
-        return {row.part: row.run for row in log.groupBy("part").agg(F.max("run").alias("run")).collect()}
+        newest = log.groupBy("part", F.coalesce("parts", F.lit(PARTS)).alias("parts"))
+        return newest.agg(F.max(F.struct("run", "rows")).alias("newest")).select("part", "parts", "newest.*").collect()
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":  # nothing was published yet
-            return {}
+            return []
         raise
 
 
 def latest_run(spark: SparkSession, target: str) -> str | None:
     """Run id of the newest published version, or None if nothing is published."""
-    return max(_newest(spark, target).values(), default=None)
+    return max((row.run for row in _newest(spark, target)), default=None)
 
 
-def _current_folders(spark: SparkSession, target: str) -> dict[int | None, str]:
-    """Folders that hold the current rows, by part: one for None, or one for each part that has rows."""
+@dataclass(frozen=True)
+class Division:
+    """The folders of a table's current rows: one for None, or one for each of ``parts`` parts that has rows."""
+
+    folders: dict[int | None, str]
+    parts: int
+    rows: int
+
+
+def _current(spark: SparkSession, target: str) -> Division:
     newest = _newest(spark, target)
-    whole = newest.pop(None, "")
-    parts = {part: f"{target}/data/run={run}/part={part}" for part, run in newest.items() if run > whole}
-    return parts or ({None: f"{target}/data/run={whole}"} if whole else {})
+    whole = max((row.run for row in newest if row.part is None), default="")
+    divided = [row for row in newest if row.part is not None and row.run > whole]
+    if not divided:
+        return Division({None: f"{target}/data/run={whole}"} if whole else {}, 0, 0)
+    parts = max(divided, key=lambda row: row.run).parts
+    held = [row for row in divided if row.parts == parts and row.rows != 0]
+    return Division({row.part: f"{target}/data/run={row.run}/part={row.part}" for row in held}, parts, sum(row.rows or 0 for row in held))
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:
     """The current version of a published table."""
-    folders = _current_folders(spark, target)
-    if not folders:
-        raise FileNotFoundError(f"nothing has been published at {target}")
-    return spark.read.parquet(*folders.values())
+    current = _current(spark, target)
+    if current.folders:
+        return spark.read.parquet(*current.folders.values())
+    if current.parts:  # all rows were removed; any part written before has the columns
+        return spark.read.parquet(f"{target}/data").drop("run", "part").limit(0)
+    raise FileNotFoundError(f"nothing has been published at {target}")
 
 
-def _part(key: str) -> Column:
-    return F.pmod(F.hash(key), F.lit(PARTS)).cast("int")
+def _part(key: str, parts: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(parts)).cast("int")
+
+
+def _touched(changes: DataFrame, key: str, parts: int) -> set[int]:
+    return {row.part for row in changes.select(_part(key, parts).alias("part")).distinct().collect()}
 
 
 def rows_beside(changes: DataFrame, target: str, key: str) -> DataFrame | None:
     """The published rows in the parts which the keys of ``changes`` fall into, None if there are none."""
     spark = changes.sparkSession
-    folders = _current_folders(spark, target)
-    if None not in folders:
-        touched = {row.part for row in changes.select(_part(key).alias("part")).distinct().collect()}
+    current = _current(spark, target)
+    folders = current.folders
+    if current.parts:
+        touched = _touched(changes, key, current.parts)
         folders = {part: folder for part, folder in folders.items() if part in touched}
     return spark.read.parquet(*folders.values()) if folders else None
 
@@ -115,20 +143,31 @@ def merge_published(
 ) -> None:
     """Merge ``changes`` into the table at ``target``, writing only the parts that they touch.
 
-    ``merge`` gets the published rows of these parts (None if there are
-    none) and the changes; it must keep at least one row in every part.  A
-    table published as a whole is divided into parts by its first merge.
+    ``merge`` gets the published rows of these parts (None if there are none)
+    and the changes, and returns the rows that these parts hold from now on.
+    A table published as a whole is divided into parts by its first merge, and
+    one that has outgrown its parts is divided anew.
     """
     spark = changes.sparkSession
-    merged = merge(rows_beside(changes, target, key), changes)
     if changes.isEmpty():
         if latest_run(spark, target) is None:
-            publish(merged, target, run_id)
+            publish(merge(None, changes), target, run_id)
         return
+    current = _current(spark, target)
+    parts, folders = current.parts, current.folders
+    if not parts or current.rows > 2 * PART_ROWS * parts:
+        rows = current.rows or (spark.read.parquet(folders[None]) if folders else changes).count()
+        parts = max(PARTS, 2 ** math.ceil(math.log2(max(rows / PART_ROWS, 1))))
+        touched = set(range(parts))
+    else:
+        touched = _touched(changes, key, parts)
+        folders = {part: folder for part, folder in folders.items() if part in touched}
+    merged = merge(spark.read.parquet(*folders.values()) if folders else None, changes).withColumn("part", _part(key, parts))
     run_id = run_id or new_run_id()
     folder = f"{target}/data/run={run_id}"
-    merged.withColumn("part", _part(key)).write.partitionBy("part").parquet(folder)
-    _log(spark, target, run_id, [row.part for row in spark.read.parquet(folder).select("part").distinct().collect()])
+    merged.write.partitionBy("part").parquet(folder)
+    held = {row.part: row["count"] for row in spark.read.schema(merged.schema).parquet(folder).groupBy("part").count().collect()}
+    _log(spark, target, run_id, [(part, parts, held.get(part, 0)) for part in sorted(touched)])
 
 
 def versions(spark: SparkSession, target: str) -> list[str]:

@@ -43,9 +43,10 @@ def read_table(spark: SparkSession, path: str, name: str, strict: bool = False)
 
 
 class Tables:
-    """The input tables of one extract folder, each read once per job.
+    """The input tables of one extract, each read once per job.
 
-    ``root`` holds one ``<name>.parquet`` per table.  Tables are read lazily
+    ``root`` is a folder with one ``<name>.parquet`` per table, or the name of
+    a database whose tables and views have these names.  Tables are read lazily
     with their declared schemas, so a job touches only what it needs; with
     ``strict`` every file's schema is checked against the declaration first.
     """
@@ -54,6 +55,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.strict = strict
+        self.named = "/" not in self.root and ":" not in self.root and spark.catalog.databaseExists(self.root)
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -63,9 +65,16 @@ class Tables:
         if name not in SCHEMAS:
             raise KeyError(f"unknown table {name}")
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.path(name), name, self.strict)
+            self._frames[name] = self._read_named(name) if self.named else read_table(self.spark, self.path(name), name, self.strict)
         return self._frames[name]
 
+    def _read_named(self, name: str) -> DataFrame:
+        """A table or view of the database, which must have the declared columns and types."""
+        df = self.spark.table(f"`{self.root}`.`{name}`")
+        if problems := schema_problems(name, df):
+            raise SchemaMismatch(f"{self.root}.{name}: " + "; ".join(problems))
+        return df.select(*SCHEMAS[name].names)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self[name]

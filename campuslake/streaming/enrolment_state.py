@@ -11,6 +11,7 @@ folder, so a restarted query resumes with the first unprocessed file.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,10 +78,15 @@ def enrolment_change_stream(spark: SparkSession, root: str, target: str | None =
     return read_published(spark, target).select(*ENROLMENT_SCHEMA.names)
 
 
-def _applied(spark: SparkSession, target: str, batch_id: int) -> bool:
-    """Whether the table at ``target``, whose run ids start with a batch number, has this batch."""
-    run = latest_run(spark, target)
-    return run is not None and int(run[1:13]) >= batch_id
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Structured Streaming keeps in a checkpoint folder; a new folder counts its batches from 0 again."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first().value)["id"].replace("-", "")
+
+
+def _applied(spark: SparkSession, target: str, stream: str, batch_id: int) -> bool:
+    """Whether the newest run at ``target``, whose id ends with its stream and batch number, is of this batch or a later one."""
+    *_, last_stream, last_batch = ("", "", *(latest_run(spark, target) or "").split("-"))
+    return last_stream == stream and int(last_batch) >= batch_id
 
 
 def enrolled_changes(versions: DataFrame, target: str) -> DataFrame:
@@ -104,16 +110,16 @@ def _add_pairs(stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(F.sum("n").alias("n"))
 
 
-def update_module_counts(spark: SparkSession, batch: DataFrame, target: str, batch_id: int) -> None:
-    """Apply one micro-batch's changes to the learners per module.
+def update_module_counts(spark: SparkSession, batch: DataFrame, target: str, stream: str, batch_id: int) -> None:
+    """Apply one micro-batch of ``stream`` (see ``stream_id``) to the learners per module.
 
     The counts, the enrolments per module and learner, and the state are
     written in this order, each from what the later ones held before the
     batch.  A replayed batch skips the tables that already have it.
     """
     counts, pairs, state = (f"{target}/{name}" for name in ("counts", "pairs", "state"))
-    changes, run = stored(enrolled_changes(batch, state), "headcount-changes"), new_run_id(f"b{batch_id:012d}-")
-    if not _applied(spark, counts, batch_id):
+    changes, run = stored(enrolled_changes(batch, state), "headcount-changes"), f"{new_run_id()}-{stream}-{batch_id}"
+    if not _applied(spark, counts, stream, batch_id):
         before = rows_beside(changes, pairs, "e_student")
         marked = changes.select(*PAIR, F.lit(0).cast("long").alias("old"), "n")
         if before is not None:
@@ -125,14 +131,18 @@ def update_module_counts(spark: SparkSession, batch: DataFrame, target: str, bat
         if latest_run(spark, counts) is not None:
             learners = read_published(spark, counts).unionByName(learners)
         publish(learners.groupBy("e_module").agg(F.sum("learners").alias("learners")), counts, run)
-    if not _applied(spark, pairs, batch_id):
+    if not _applied(spark, pairs, stream, batch_id):
         merge_published(changes, pairs, "e_student", _add_pairs, run)
     merge_enrolment_versions(batch, state)
 
 
 def run_module_headcount_stream(spark: SparkSession, source: str, target: str, checkpoint: str, **options):
     """Keep the live module headcounts at ``target``/counts; ``options`` are those of ``run_stream``."""
-    return run_stream(spark, source, checkpoint, lambda batch, n: update_module_counts(spark, batch, target, n), **options)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        update_module_counts(spark, batch, target, stream_id(spark, checkpoint), number)
+
+    return run_stream(spark, source, checkpoint, apply, **options)
 
 
 def module_counts(spark: SparkSession, target: str) -> DataFrame:
