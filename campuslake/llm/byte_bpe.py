@@ -16,6 +16,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from campuslake.llm.ragged import PieceTable, gather, groups_of, list_array, sum
 #: Splits a text into the words which are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+#: Characters of texts that a worker encodes together.
+GROUP = 1_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -145,7 +148,7 @@ def encode_text(text: Column, ranks: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(ranks)
         for batch in batches:
-            parts = [list_array(*encoder.encode_texts(group)) for group in groups_of(batch)]
+            parts = [list_array(*encoder.encode_texts(group)) for group in groups_of(batch, GROUP)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text)
@@ -169,21 +172,40 @@ def decode_ids(ids: Column, ranks: str) -> Column:
     return decode(ids)
 
 
+def _texts(flat: bytes, counts: np.ndarray) -> Iterator[bytes]:
+    """Consecutive parts of ``flat``, so many bytes each."""
+    ends = np.cumsum(counts).tolist()
+    return (flat[start:end] for start, end in zip([0, *ends], ends))
+
+
 def token_digests(documents: DataFrame, ranks: str) -> DataFrame:
     """Encode and decode each document; return its token count and digests of ids and bytes.
 
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined
     by commas) and ``decoded_sha256`` (of the decoded bytes), one row for each
-    row of ``documents``, repeated ones too.
+    row of ``documents``, repeated ones too.  A worker encodes, decodes and
+    digests a few texts at a time, so ids of many texts are never held.
     """
-    encoded = documents.select("doc_id", encode_text(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode_ids(F.col("ids"), ranks).alias("bytes"))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"),
-    )
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, (flat, start, length) = _encoder(ranks), _token_bytes(ranks)
+        decimal = [f"{i}," for i in range(len(length))]
+        for batch in batches:
+            rows = []
+            for group in groups_of(batch, GROUP):
+                ids, counts = encoder.encode_texts(group)
+                decoded = _texts(gather(flat, start, length, ids).tobytes(), sums(length[ids], counts))
+                words, ends = list(map(decimal.__getitem__, ids.tolist())), np.cumsum(counts).tolist()
+                for first, end, text in zip([0, *ends], ends, decoded):
+                    own = "".join(words[first:end])[:-1].encode()
+                    rows.append((end - first, sha256(own).hexdigest(), sha256(text).hexdigest()))
+            columns = zip(*rows) if rows else ((), (), ())
+            yield pa.StructArray.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], ["n_tokens", "ids_sha256", "decoded_sha256"]
+            )
+
+    return documents.select("doc_id", digest("text").alias("digest")).select("doc_id", "digest.*")
 
 
 def document_token_digests(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:

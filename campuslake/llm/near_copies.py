@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from campuslake.llm.ragged import groups_of
 from campuslake.llm.shingles import mix, shingles
-from campuslake.llm.stores import new_folder, read_part, write_blocks
+from campuslake.llm.stores import new_folder, read_part, write_blocks, write_file
 from campuslake.operators.graph import bipartite_components
 
 #: Shingles in more than this share of a task's documents, and in so many of them, may be frequent.
@@ -41,6 +42,7 @@ ENTRIES = 200_000
 BUSY = 10_000
 #: With how many sets next to it each set of a busy entry is compared at first.
 NEIGHBOURS = 4
+TOKEN = np.dtype("<u8")
 #: Up to so many documents to compare, their ids are broadcast rather than shuffling the texts.
 BROADCAST_IDS = 1_000_000
 
@@ -129,8 +131,9 @@ def _entries(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
             entry, node, size, place = (np.concatenate(c) for c in zip(*out))
             return pa.RecordBatch.from_pydict({"entry": entry.view(np.int64), "node": node, "size": size, "place": place})
 
+        seen: set[int] = set()
         for batch in batches:
-            out, held, seen = [], 0, set()
+            out, held = [], 0
             for tokens in _sets(batch, width):
                 size, node = len(tokens), _node(tokens)
                 if not size or node in seen:
@@ -145,7 +148,31 @@ def _entries(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
             if out:
                 yield table(out)
 
-    return documents.select("text").mapInArrow(index, "entry long, node long, size long, place long").distinct()
+    return documents.select("text").mapInArrow(index, "entry long, node long, size long, place long")
+
+
+def _shared_entries(entries: DataFrame) -> DataFrame:
+    """Each of ``entries`` once, without those that only one node has.
+
+    Most entries are of one node.  They are dropped as the sorted rows pass by,
+    so an entry of many nodes is never held as a whole.
+    """
+    names = ["entry", "node", "size", "place"]
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, told = np.empty((len(names), 0), np.int64), False  # the last row, and whether it has been passed on
+        for batch in filter(len, batches):
+            rows = np.concatenate([last, np.stack([batch.column(name).to_numpy() for name in names])], axis=1)
+            rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+            same = rows[0, 1:] == rows[0, :-1]
+            kept = np.append(False, same) | np.append(same, False)
+            kept[0] &= not told
+            told = bool(kept[-1]) or (told and len(kept) == 1)
+            last = rows[:, -1:]
+            yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in rows[:, kept]], names)
+
+    dealt = entries.repartition("entry").sortWithinPartitions("entry", "node")
+    return dealt.mapInArrow(shared, "entry long, node long, size long, place long")
 
 
 def _candidates(entries: DataFrame, threshold: Fraction, every: bool) -> DataFrame:
@@ -266,23 +293,43 @@ def _busy_candidates(entries: DataFrame, threshold: Fraction, folder: str) -> Da
     return pairs.repartition(tasks, "uri", "start", "to_uri", "to_start").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _store_sets(documents: DataFrame, width: int, folder: str) -> DataFrame:
+    """Write the sets of ``documents`` to files in ``folder`` and tell where each ``node`` has its ``n`` tokens."""
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uri, rows = f"{folder}/{uuid4().hex}", []
+
+        def chunks() -> Iterator[bytes]:
+            start = 0
+            for batch in batches:
+                for tokens in filter(len, _sets(batch, width)):
+                    rows.append({"node": _node(tokens), "uri": uri, "start": start, "n": len(tokens)})
+                    start += len(tokens)
+                    yield tokens.tobytes()
+
+        write_file(uri, chunks())
+        for i in range(0, len(rows), 10_000):
+            yield pa.RecordBatch.from_pylist(rows[i : i + 10_000])
+
+    return documents.select("text").mapInArrow(save, "node long, uri string, start long, n long").dropDuplicates(["node"])
+
+
 def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose sets reach the threshold."""
+    """The pairs whose sets, which tasks read from their files, reach the threshold."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+            for row in batch.select(["x", "y"]).to_pylist():
+                both = np.concatenate([read_part(side["uri"], TOKEN, side["start"], side["n"]) for side in row.values()])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(shared * threshold.denominator >= threshold.numerator * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a")
-    both = left.join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    for end, side in (("a", "x"), ("b", "y")):
+        pairs = pairs.join(sets.select(F.col("node").alias(end), F.struct("uri", "start", "n").alias(side)), end)
+    return pairs.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
 def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") -> DataFrame:
@@ -307,9 +354,9 @@ def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") ->
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
     nodes = stored(nodes, "distinct")
 
-    entries = stored(_entries(documents, width, threshold), "entries")
-    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared, "entry").join(nodes.select("node", "bits"), "node"), "shared")
+    entries = stored(_shared_entries(_entries(documents, width, threshold)), "entries")
+    counts = entries.groupBy("entry").agg(F.count("*").alias("n"))
+    entries = stored(entries.join(counts, "entry").join(nodes.select("node", "bits"), "node"), "shared")
 
     pairs = stored(_candidates(entries.withColumn("label", F.col("node")), threshold, False), "pairs-0")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(entries.where(F.col("n") > BUSY).select("node"))
@@ -319,15 +366,7 @@ def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") ->
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(_node(s), s.tobytes()) for s in _sets(batch, width) if len(s)]
-            for i in range(0, len(found), 1000):
-                node, data = zip(*found[i : i + 1000])
-                yield pa.RecordBatch.from_pydict({"node": node, "tokens": data})
-
-    sets = documents.join(ids, "doc_id", "left_semi").select("text").mapInArrow(tokens, "node long, tokens binary")
-    sets = stored(sets.dropDuplicates(["node"]), "sets")
+    sets = stored(_store_sets(documents.join(ids, "doc_id", "left_semi"), width, f"{folder}/tokens"), "sets")
 
     links = stored(_links(pairs, sets, threshold), "links-0")
     labels = None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable
 from uuid import uuid4
 
@@ -39,11 +40,16 @@ def read_array(uri: str, dtype: str) -> np.ndarray:
         return np.frombuffer(file.read(), dtype)
 
 
+@functools.lru_cache(64)
+def _mapped(path: str, dtype: np.dtype) -> np.ndarray:
+    return np.memmap(path, dtype, "r")
+
+
 def read_part(uri: str, dtype: np.dtype, start: int, count: int) -> np.ndarray:
     """``count`` items of a file from item ``start`` on: memory-mapped on a mounted file system, else read."""
     filesystem, path = pafs.FileSystem.from_uri(uri)
     if isinstance(filesystem, pafs.LocalFileSystem):
-        return np.memmap(path, dtype, "r", start * dtype.itemsize, (count,))
+        return _mapped(path, dtype)[start : start + count]
     with filesystem.open_input_file(path) as file:
         file.seek(start * dtype.itemsize)
         return np.frombuffer(file.read(count * dtype.itemsize), dtype)
