@@ -106,11 +106,10 @@ class CrossParser:
         codes = self._classes[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)]
         return codes[np.append(True, (codes[1:] > 0) | (codes[:-1] > 0))[: len(codes)]]
 
-    def pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces that each text needs (a column) in each language (a row), and whether it has letters."""
+    def pieces(self, texts: list[str]) -> np.ndarray:
+        """Pieces that each text needs (a column) in each language (a row)."""
         codes = [self.codes(text) for text in texts]
         size = np.array([len(c) for c in codes], np.int64)
-        letters = np.array([c.any() for c in codes], bool)
         order = np.argsort(-size, kind="stable")
         start, flat = (np.cumsum(size) - size)[order], np.concatenate(codes)
         longer = np.searchsorted(-size[order], -np.arange(size.max(initial=0)))  # texts longer than each place
@@ -127,13 +126,14 @@ class CrossParser:
             state ^= ended
         out = np.empty_like(count)
         out[:, order] = count
-        return out, letters
+        return out
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text; a tie goes to the language that sorts first."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        pieces, letters = self.pieces(texts)
+        pieces = self.pieces(texts)
+        letters = np.array([any(map(str.isalpha, text)) for text in texts], bool)  # a mark alone is no letter
         cost = pieces * self.bits[:, None]
         best = cost.argmin(axis=0)
         first = np.maximum(cost.min(axis=0), 1e-9)

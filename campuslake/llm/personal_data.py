@@ -16,7 +16,7 @@ from campuslake.sources.sinks import checkpoint_root
 MALE_TITLES = r"Mr|Herr|Señor|Monsieur|г-н"
 FEMALE_TITLES = r"Mrs|Ms|Miss|Frau|Señora|Madame|г-жа"
 NAME = r"\b(?:" + MALE_TITLES + "|" + FEMALE_TITLES + r")\.? \p{Lu}[\p{Ll}'-]+(?: \p{Lu}[\p{Ll}'-]+)?"
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 #: Phone numbers, then runs of 13 to 19 digits (payment cards), social security numbers, bank accounts.
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)"
@@ -42,9 +42,13 @@ def _pick(values: list[str], digit: Column) -> Column:
 
 
 def canonical(entity: Column) -> Column:
-    """What two ways to write an entity have in common: letters in lower case, digits, and ``@`` and dots of addresses."""
+    """What two ways to write an entity have in common: letters in lower case, digits, and ``@`` and dots of addresses.
+
+    Of a name it is the surname, so that all who share one also share its surrogate.
+    """
     addressed = entity.contains("@") | entity.rlike(f"^(?:{IP})$")
-    return F.lower(F.when(addressed, entity).otherwise(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")))
+    surname = F.concat(F.lit("name "), F.regexp_extract(entity, r"\S+$", 0))
+    return F.lower(F.when(addressed, entity).when(entity.rlike(f"^(?:{NAME})$"), surname).otherwise(F.regexp_replace(entity, r"[^\p{L}\p{N}]", "")))
 
 
 def _stream(key: str, *parts: Column) -> Column:
@@ -72,8 +76,8 @@ def _same_format(text: Column, stream: Column) -> Column:
     return F.aggregate(F.split(text, ""), start, change, lambda state: state["out"])
 
 
-def surrogate(entity: Column, attempt: Column, key: str) -> Column:
-    """What replaces an entity at the given attempt."""
+def surrogate(entity: Column, attempt: Column, key: str, given_attempt: Column) -> Column:
+    """What replaces an entity at the given attempt; that for the given name of a person is counted separately."""
     stream = _stream(key, canonical(entity), attempt.cast("string"))
     digit = lambda i: F.substring(stream, i, 1)
     octets = F.concat_ws(".", *(F.conv(F.substring(stream, 2 * i + 1, 2), 16, 10) for i in range(4)))
@@ -86,8 +90,13 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     )
     title = F.regexp_extract(entity, r"^\S+ ", 0)
     cyrillic, female = entity.rlike(r"\p{IsCyrillic}$"), title.rlike(f"^(?:{FEMALE_TITLES})\\b")
-    given = (F.when(cyrillic & female, _pick(FEMALE_CYRILLIC, digit(1))).when(cyrillic, _pick(MALE_CYRILLIC, digit(1)))
-             .when(female, _pick(FEMALE, digit(1))).otherwise(_pick(MALE, digit(1))))
+    drawn = _stream(key, F.lower(F.regexp_extract(entity, r"^\S+ (\S+) ", 1)), given_attempt.cast("string"))
+    first = F.substring(drawn, 1, 1)
+    given = (F.when(cyrillic & female, _pick(FEMALE_CYRILLIC, first)).when(cyrillic, _pick(MALE_CYRILLIC, first))
+             .when(female, _pick(FEMALE, first)).otherwise(_pick(MALE, first)))
+    longer = F.when(given_attempt > 0, F.transform(F.sequence(F.lit(2), given_attempt + 1), lambda i: F.substr(drawn, i, F.lit(1))))
+    given = F.concat(given, F.coalesce(F.array_join(F.transform(
+        longer, lambda d: F.when(cyrillic, _pick(SYLLABLES_CYRILLIC, d)).otherwise(_pick(SYLLABLES, d))), ""), F.lit("")))
     syllables = F.transform(F.sequence(F.lit(2), attempt + 4), lambda i: F.substr(stream, i, F.lit(1)))
     surname = F.initcap(F.array_join(F.transform(
         syllables, lambda d: F.when(cyrillic, _pick(SYLLABLES_CYRILLIC, d)).otherwise(_pick(SYLLABLES, d))), ""))
@@ -101,21 +110,31 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity`` and ``surrogate`` for distinct ``entity`` values.
 
     Where surrogates of different entities are the same, or one is itself an
-    entity, all but the first entity's are drawn again until none clashes.
+    entity, all but the first entity's are drawn again until none clashes.  For
+    names this holds of surnames; then given names are drawn again where two
+    people with one surname would become the same.
     """
     checkpoint_root(entities.sparkSession)
-    own = entities.select("entity", canonical(F.col("entity")).alias("canonical"), F.lit(0).alias("attempt")).checkpoint()
+    whole = F.lower(F.regexp_replace("entity", r"[^\p{L}\p{N}@]", ""))
+    own = entities.select("entity", canonical(F.col("entity")).alias("canonical"), F.lit(0).alias("attempt"), whole.alias("whole"), F.lit(0).alias("given")).checkpoint()
     taken = own.select(F.col("canonical").alias("drawn"), F.lit("").alias("canonical")).distinct()
     while True:
-        drawn = own.withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key)).checkpoint()
+        drawn = own.withColumn("surrogate", surrogate(F.col("entity"), F.col("attempt"), key, F.col("given"))).checkpoint()
         claims = drawn.select(canonical(F.col("surrogate")).alias("drawn"), "canonical")
         clash = (claims.union(taken).groupBy("drawn").agg(F.min("canonical").alias("first"), F.max("canonical").alias("last"))
                  .where(F.col("first") != F.col("last")).select("drawn", "first"))
         losers = claims.join(clash, "drawn").where(F.col("canonical") != F.col("first")).where("canonical != ''").select("canonical").distinct().checkpoint()
         if losers.isEmpty():
-            return drawn.select("entity", "surrogate")
+            people = drawn.where(F.col("entity").rlike(f"^(?:{NAME})$"))
+            same = people.groupBy("surrogate").agg(F.min("whole").alias("first"), F.max("whole").alias("last")).where("first != last")
+            same = people.join(same, "surrogate").where("whole != first").select("whole").distinct().withColumn("again", F.lit(1)).checkpoint()
+            if same.isEmpty():
+                return drawn.select("entity", "surrogate")
+            given = (F.col("given") + F.coalesce("again", F.lit(0))).alias("given")
+            own = own.join(same, "whole", "left").select("entity", "canonical", "attempt", "whole", given).checkpoint()
+            continue
         again = losers.withColumn("again", F.lit(1))
-        own = own.join(again, "canonical", "left").select("entity", "canonical", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")).checkpoint()
+        own = own.join(again, "canonical", "left").select("entity", "canonical", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"), "whole", "given").checkpoint()
 
 
 def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -132,11 +151,15 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     replacement = (inside.join(surrogates(inside.select("entity").distinct(), key), "entity")
                    .groupBy(F.col("doc_id").alias("_replaced_id"))
                    .agg(F.map_from_entries(F.collect_set(F.struct("entity", "surrogate"))).alias("_replacements")))
-    between = F.split(F.col(text), ENTITY, -1)
-    matched = F.concat(F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)), F.array(F.lit(None).cast("string")))
+    own = F.col(f"_row.`{text}`")
+    between = F.split(own, ENTITY, -1)
+    matched = F.concat(F.regexp_extract_all(own, F.lit(ENTITY), F.lit(0)), F.array(F.lit(None).cast("string")))
     replaced = F.array_join(F.zip_with(between, matched, lambda a, b: F.concat(a, F.coalesce(F.try_element_at("_replacements", b), F.lit("")))), "")
-    joined = documents.join(replacement, F.col("doc_id").eqNullSafe(F.col("_replaced_id")), "left")
-    return joined.withColumn(text, F.when(F.col("_replacements").isNotNull(), replaced).otherwise(F.col(text))).select(*documents.columns)
+    # A row is one column here, so that none of its names can clash.
+    rows = documents.select(F.struct("*").alias("_row"))
+    joined = rows.join(replacement, F.col("_row.doc_id").eqNullSafe(F.col("_replaced_id")), "left")
+    new = F.when(F.col("_replacements").isNotNull(), replaced).otherwise(own).alias(text)
+    return joined.select(*[new if c == text else F.col(f"_row.`{c}`").alias(c) for c in documents.columns])
 
 
 def document_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
