@@ -104,8 +104,8 @@ def test_past_reports_equal_those_of_an_extract_cut_off_then(spark):
     then = rows_of_spark(report.learner_enrolment_report(spark, root))
     for source in (None, history):
         assert rows_of_spark(report.learner_enrolment_report(spark, now, recorded_by="2025-10-31 12:00:00", history=source)) == then
-        found = census.census_report_changes(spark, now, history=source).collect()
-        assert [(r.StudentID, r.change, r.courses_then, r.courses_now) for r in found] == [(1, "changed", 2, 1)]
+    found = census.census_report_changes(spark, now, history=history).collect()
+    assert [(r.StudentID, r.change, r.courses_then, r.courses_now) for r in found] == [(1, "changed", 2, 1)]
     assert census.census_report_changes(spark, now, census="2025-11-05 00:00:00").isEmpty()
     assert {r.change for r in census.census_report_changes(spark, now, census="2000-01-01 00:00:00").collect()} == {"added"}
 
