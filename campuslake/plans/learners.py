@@ -243,18 +243,16 @@ def current_applications(
     return applications_frame(RunContext(spark, root, as_of), reference_pattern)
 
 
-def application_answers_frame(ctx: RunContext, cohort: DataFrame | None = None) -> DataFrame:
+def application_answers_frame(ctx: RunContext) -> DataFrame:
     """Additional application answers (``AddApp`` records) of cohort learners.
 
     Residency, outside-UK and visa answers read ``'Y'`` as Yes, anything else
     as No; the EHCP flag reads -1 as ``'Y'``; custom codes 1 and 5-8 are
-    decoded against their code lists (NULL when unknown).  Each record is
-    joined to the given cohort rows, so a learner listed twice in the
-    cohort repeats their records, as the enrolment form does.
+    decoded against their code lists (NULL when unknown).  Each record gives
+    one row, however many funding records its learner has.
     """
-    cohort = cohort if cohort is not None else cohort_learners(ctx)
     aa = ctx.tables.learner_custom.where(F.col("sc_type") == F.lit("AddApp"))
-    aa = aa.join(cohort.select(F.col("student_id").alias("sc_customstudent")), "sc_customstudent")
+    aa = aa.join(cohort_learners(ctx).select(F.col("student_id").alias("sc_customstudent")), "sc_customstudent")
     return decode_answers(ctx, aa)
 
 
