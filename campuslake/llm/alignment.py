@@ -20,12 +20,13 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from campuslake.llm.ragged import PieceTable, gather, groups_of, list_array, sums
+from campuslake.llm.ragged import SPACES, Ids, PieceTable, gather, groups_of, sums
 from campuslake.llm.stores import new_folder, read_array, write_file
 from campuslake.llm.token_counts import word_splitter
 from campuslake.sources.sinks import stored
@@ -33,6 +34,8 @@ from campuslake.sources.sinks import stored
 BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Tokens of texts that are aligned together, unless one text has more.
 TOKENS = 250_000
+#: Bytes of pieces, and of words, that a worker remembers.
+REMEMBERED = 25_000_000
 #: Pairs that a product makes, or a task counts, at a time; a single row of a product may have more.
 PAIRS = 1_000_000
 
@@ -116,8 +119,34 @@ class Vocabulary(NamedTuple):
         return [data[start:end] for start, end in zip([0, *ends], ends)]
 
 
-def _word_table(tokenizer: Tokenizer) -> PieceTable:
-    """Encodes whole texts under a byte-level tokenizer; each word is encoded when first met."""
+class BothTables(PieceTable):
+    """Encodes texts under two tokenizers, and remembers what either makes of a piece between spaces.
+
+    No token of the second one has a space behind another character, so it
+    encodes what stands between single spaces separately.
+    """
+
+    def __init__(self, words, encode, split, pieces: sentencepiece.SentencePieceProcessor):
+        super().__init__(words, encode, split, REMEMBERED)
+        self.model, self.second_ids = pieces, Ids()
+        if any("▁" in piece.lstrip("▁") for piece in map(pieces.id_to_piece, range(pieces.get_piece_size()))):
+            raise ValueError("the second tokenizer has tokens that go on behind a space")
+
+    def _learn(self, pieces: list) -> None:
+        if len(self.pieces) == len(pieces):  # the tables start afresh
+            self.second_ids = Ids()
+        super()._learn(pieces)
+        self.second_ids.append(*_flat(self.model.encode([p if isinstance(p, str) else p[0] for p in pieces], num_threads=1)))
+
+    def encode_both(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts, each with a space before it, and how many each has, under the first and the second tokenizer."""
+        a, n_a = self.encode_texts(texts)
+        whole = iter(self.model.encode([text[1:] for text in texts if SPACES(text)], num_threads=1))
+        b = [np.array(next(whole), np.int32) if SPACES(text) else self.second_ids.of(p) for text, p in zip(texts, self.latest)]
+        return a, n_a, np.concatenate(b), np.fromiter(map(len, b), np.int64, len(b))
+
+
+def _tables(tokenizer: Tokenizer, pieces: sentencepiece.SentencePieceProcessor) -> BothTables:
     words_of = word_splitter(tokenizer)
 
     def words(piece) -> list[str]:
@@ -127,7 +156,7 @@ def _word_table(tokenizer: Tokenizer) -> PieceTable:
         found = tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
         return np.array(found.ids, np.int32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(fresh))
 
-    return PieceTable(words, encode, split=re.compile(r" (?=\S)").split)  # a space before something else begins a word
+    return BothTables(words, encode, re.compile(r" (?=\S)").split, pieces)  # a space before something else begins a word
 
 
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +167,7 @@ def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 class Pair(NamedTuple):
     """Two tokenizers, loaded once by each worker."""
 
-    words: PieceTable
-    pieces: sentencepiece.SentencePieceProcessor
+    tables: BothTables
     a: Vocabulary
     b: Vocabulary
     #: All ids as text with what may follow them in a list of groups, those of the second tokenizer last.
@@ -153,11 +181,26 @@ def _load(byte_level: str, pieces: str) -> Pair:
     model = sentencepiece.SentencePieceProcessor(model_file=pieces)
     a, b = byte_level_bytes(tokenizer), piece_bytes(model)
     names = [f"{i}{end}" for n in (len(a), len(b)) for i in range(n) for end in (",", "|", ";")]
-    return Pair(_word_table(tokenizer), model, Vocabulary.of(a), Vocabulary.of(b), names)
+    return Pair(_tables(tokenizer, model), Vocabulary.of(a), Vocabulary.of(b), names)
+
+
+def _pack(ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """One binary value for each text's ids, ``counts`` to each."""
+    ends = np.concatenate([[0], np.cumsum(4 * counts)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<i4"))])
+
+
+def _counts(packed: pa.BinaryArray) -> np.ndarray:
+    return np.asarray(pc.binary_length(packed), np.int64) // 4
+
+
+def _unpack(packed: pa.BinaryArray) -> np.ndarray:
+    """The ids of all texts, one after another."""
+    return np.frombuffer(b"".join(packed.to_pylist()), "<i4").astype(np.int64)
 
 
 def encode_both(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """``doc_id`` and the ids ``a`` and ``b`` of each text, with a space before it, under both tokenizers.
+    """``doc_id`` and the ids ``a`` and ``b`` (32-bit numbers) of each text, with a space before it, under both tokenizers.
 
     Both are empty for a null or empty text, and where either tokenizer's
     tokens don't stand for exactly the text's bytes.
@@ -169,26 +212,24 @@ def encode_both(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame
             done = 0
             for texts in groups_of(batch.column("text"), TOKENS * 4):
                 spaced = [" " + text if text else "" for text in texts]
-                a, n_a = pair.words.encode_texts(spaced)
-                b, n_b = _flat(pair.pieces.encode(texts, num_threads=1))
+                a, n_a, b, n_b = pair.tables.encode_both(spaced)
                 exact = np.array([
                     left == right == text.encode() for left, right, text in zip(pair.a.texts(a, n_a), pair.b.texts(b, n_b), spaced)
                 ])
                 a, b = a[np.repeat(exact, n_a)], b[np.repeat(exact, n_b)]
                 ids = batch.column("doc_id").slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, list_array(a, n_a * exact), list_array(b, n_b * exact)], ["doc_id", "a", "b"])
+                yield pa.RecordBatch.from_arrays([ids, _pack(a, n_a * exact), _pack(b, n_b * exact)], ["doc_id", "a", "b"])
                 done += len(texts)
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, a array<int>, b array<int>")
+    return documents.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, a binary, b binary")
 
 
 class Aligned:
     """Some texts' tokens under both tokenizers, one text after another."""
 
-    def __init__(self, pair: Pair, a: pa.ListArray, b: pa.ListArray):
-        self.n_a, self.n_b = (np.asarray(x.value_lengths(), np.int64) for x in (a, b))
-        self.a, self.b = (np.asarray(x.flatten(), np.int64) for x in (a, b))
+    def __init__(self, pair: Pair, a: pa.BinaryArray, b: pa.BinaryArray):
+        self.n_a, self.n_b, self.a, self.b = _counts(a), _counts(b), _unpack(a), _unpack(b)
         self.size_a, self.size_b = pair.a.length[self.a], pair.b.length[self.b]
         self.pairs_per_b = len(pair.a.length)
 
@@ -213,7 +254,7 @@ class Aligned:
 def _blocks(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[tuple[pa.Array, Aligned]]:
     """The encoded texts in blocks of bounded size."""
     for batch in batches:
-        tokens = np.cumsum(np.asarray(batch.column("a").value_lengths(), np.int64))
+        tokens = np.cumsum(_counts(batch.column("a")))
         first = 0
         while first < len(batch):
             done = tokens[first - 1] if first else 0

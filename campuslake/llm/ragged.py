@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 #: A space with white space or the end behind it.
-_SPACES = re.compile(r" (?:\s|\Z)").search
+SPACES = re.compile(r" (?:\s|\Z)").search
 
 
 def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -54,7 +54,7 @@ class _Numbers(dict):
         return fresh
 
 
-class _Ids:
+class Ids:
     """Token ids of numbered items."""
 
     def __init__(self):
@@ -88,13 +88,16 @@ class PieceTable:
     beyond ``limit`` bytes each, which bounds a worker's memory.
     """
 
+    #: The numbers of the pieces of each text that was encoded last.
+    latest: list[np.ndarray] = []
+
     def __init__(self, words, encode, split, limit: int = 60_000_000):
         self.words, self.encode, self.split, self.limit = words, encode, split, limit
-        self.pieces, self.piece_ids = _Numbers(), _Ids()
-        self.known, self.word_ids = _Numbers(), _Ids()
+        self.pieces, self.piece_ids = _Numbers(), Ids()
+        self.known, self.word_ids = _Numbers(), Ids()
 
     def _cut(self, text: str) -> np.ndarray:
-        pieces = text.split(" ") if not _SPACES(text) else self.split(text)
+        pieces = text.split(" ") if not SPACES(text) else self.split(text)
         number = self.pieces.__getitem__
         out = np.fromiter(map(number, pieces), np.int64, len(pieces))
         out[0] = number((pieces[0],))
@@ -112,12 +115,13 @@ class PieceTable:
     def encode_texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         if self.pieces.size > self.limit:
-            self.pieces, self.piece_ids = _Numbers(), _Ids()
+            self.pieces, self.piece_ids = _Numbers(), Ids()
         if self.known.size > self.limit:
-            self.known, self.word_ids = _Numbers(), _Ids()
+            self.known, self.word_ids = _Numbers(), Ids()
         pieces = [self._cut(text) for text in texts]
         if fresh := self.pieces.take_fresh():
             self._learn(fresh)
+        self.latest = pieces
         counts = np.array([self.piece_ids.length[p].sum() for p in pieces], np.int64)
         return self.piece_ids.of(np.concatenate(pieces)), counts
 
