@@ -1,7 +1,8 @@
 """Documents whose sets of word shingles are nearly equal, by a prefix-filtered similarity join.
 
-All shingles stand in one global order: rare ones by their number, then
-frequent ones by how often they occur.  Two sets with a Jaccard similarity of
+All shingles stand in one global order: rare ones by roughly how many documents
+have them, so that a document's own ones come first, then frequent ones by how
+often they occur.  Two sets with a Jaccard similarity of
 the threshold must share shingles among the first few of each.  Rare shingles
 of that prefix are indexed singly.  Frequent ones are indexed as pairs, for
 which the prefix is one longer: of what two such sets share there, at least
@@ -34,6 +35,8 @@ from campuslake.operators.graph import bipartite_components
 
 #: Shingles in more than this share of a task's documents, and in so many of them, may be frequent.
 FREQUENT_SHARE, FREQUENT_LEAST = 0.002, 8
+#: Counters that rare shingles share to be put in order, and how many of them are added up together.
+COUNTERS, BLOCK = 1 << 22, 1 << 16
 #: Sets of more shingles have no pairs in the index.
 PAIRED = 500
 #: Index entries that a task holds before it passes them on.
@@ -102,9 +105,47 @@ def _frequent(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]
     return tokens, place
 
 
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    return (tokens >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
+def _levels(documents: DataFrame, width: int) -> np.ndarray:
+    """For each counter, a level that rises with the number of times its shingles occur in documents.
+
+    Shingles that share a counter share its level.  That only makes the index
+    longer: any order that is the same for all sets finds the same links.
+    The result has one byte for each counter, however large the corpus.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for tokens in _sets(batch, width):
+                np.add.at(times, _counter(tokens), np.uint32(1))
+        blocks = [pa.compress(block.tobytes(), "zstd", asbytes=True) for block in times.reshape(-1, BLOCK)]
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks)), "times": blocks})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, times in zip(batch.column("block").to_pylist(), batch.column("times")):
+                own = np.frombuffer(pa.decompress(times.as_buffer(), BLOCK * 4, "zstd"), np.uint32)
+                sums[block] = sums.get(block, 0) + own.astype(np.int64)
+        for block, times in sums.items():
+            level = (4 * np.log2(times + 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"block": [block], "level": [level.tobytes()]})
+
+    parts = documents.select("text").mapInArrow(count, "block long, times binary").repartition("block")
+    levels = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
+    for row in parts.mapInArrow(add, "block long, level binary").collect():
+        levels[row.block] = np.frombuffer(row.level, np.uint8)
+    return levels.ravel()
+
+
 def _entries(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Index entries ``(entry, node, size, place)`` of every document's prefix."""
     frequent, order = _frequent(documents, width)
+    levels = _levels(documents, width)
 
     def prefix(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index entries of a set, and their places in the order."""
@@ -112,7 +153,8 @@ def _entries(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame
         spare = size - -(-size * threshold.numerator // threshold.denominator)  # tokens that a partner may lack
         at = np.minimum(np.searchsorted(frequent, tokens), max(len(frequent) - 1, 0))
         often = frequent[at] == tokens if len(frequent) else np.zeros(size, bool)
-        single = tokens[~often][: spare + 1]
+        rare = tokens[~often]
+        single = rare[np.argsort(levels[_counter(rare)], kind="stable")][: spare + 1]
         entry, place = [single], [np.arange(len(single))]
         if len(single) <= spare:
             left = tokens[often][np.argsort(order[at[often]])][: spare + 2 - len(single)]
