@@ -36,7 +36,7 @@ from campuslake.operators.graph import bipartite_components
 #: Shingles in more than this share of a task's documents, and in so many of them, may be frequent.
 FREQUENT_SHARE, FREQUENT_LEAST = 0.002, 8
 #: Counters that rare shingles share to be put in order, and how many of them are added up together.
-COUNTERS, BLOCK = 1 << 22, 1 << 16
+COUNTERS, BLOCK = 1 << 24, 1 << 18
 #: Sets of more shingles have no pairs in the index.
 PAIRED = 500
 #: Index entries that a task holds before it passes them on.
