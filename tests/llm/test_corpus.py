@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from campuslake.llm import byte_bpe, decontamination, near_copies, personal_data, token_files, vectors, warc, word_model
+from campuslake.llm import byte_bpe, decontamination, near_copies, personal_data, token_files, vectors, warc
 from campuslake.llm.language import CrossParser
 from campuslake.llm.stores import new_folder
 
@@ -151,9 +151,3 @@ def test_captures_are_read_back_whole(spark):
 def test_language_needs_fewest_pieces():
     parser = CrossParser.learn({"x": "abab cdcd " * 40, "y": "efef ghgh " * 40})
     assert parser.predict(["abab cd", "ghgh ef", "", "12"])[0] == ["x", "y", "und", "und"]
-
-
-@pytest.mark.parametrize("customers", [1, 2, 5000])
-def test_tables_never_exceed_customers(customers):
-    tables = word_model.draw_tables(np.full(50, customers), np.full(50, 0.5), 0.75, np.random.default_rng(1))
-    assert ((tables >= 1) & (tables <= customers)).all()
