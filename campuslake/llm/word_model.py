@@ -212,13 +212,17 @@ def _learn_pairs(texts: DataFrame, words: Vocabulary, buckets: int, folder: str)
                     yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "pairs": [pack(np.diff(own, prepend=np.uint64(0)), n)]})
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, n, bucket = np.empty(0, np.uint64), np.empty(0, np.int64), None
+        bucket, parts, held, merged = None, [], 0, 0
         for batch in batches:
             for row in batch.to_pylist():
-                own, times = unpack(row["pairs"], "<u8", "<i8")
-                key, n = add_up(np.concatenate([key, np.cumsum(own, dtype=np.uint64)]), np.concatenate([n, times]))
-                bucket = row["bucket"]
+                step, times = unpack(row["pairs"], "<u8", "<i8")
+                parts.append((np.cumsum(step, dtype=np.uint64), times))
+                bucket, held = row["bucket"], held + len(step)
+                if held > 2 * merged + BUCKET:  # seldom enough for the work to stay in proportion
+                    parts = [add_up(*map(np.concatenate, zip(*parts)))]
+                    held = merged = len(parts[0][0])
         if bucket is not None:
+            key, n = add_up(*map(np.concatenate, zip(*parts)))
             uri = f"{folder}/pairs/{uuid4().hex}"
             size = write_file(uri, [pack(np.diff(key, prepend=np.uint64(0)), n)])
             yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "uri": [uri], "size": [size]})
