@@ -52,7 +52,7 @@ def _cells(x: np.ndarray, books: list[np.ndarray], count: int) -> np.ndarray:
     return np.argsort(total, axis=1, kind="stable")[:, :count]
 
 
-def _depth(queries: np.ndarray, books: list[np.ndarray], partners: pa.Table) -> int:
+def _depth(queries: np.ndarray, books: list[np.ndarray], partners: pa.Table, recall: float) -> int:
     """How many cells, nearest first, hold the target share of the queries' partners.
 
     ``partners`` has ``n`` partners for each ``query`` at home in a ``cell``.
@@ -68,7 +68,7 @@ def _depth(queries: np.ndarray, books: list[np.ndarray], partners: pa.Table) ->
         rows = order[np.searchsorted(at[order], i) : np.searchsorted(at[order], i + 500)]
         rank[rows] = place[at[rows] - i, cell[rows]]
     share = np.bincount(rank, n / np.bincount(at, n)[at]).cumsum()
-    return int(np.searchsorted(share, RECALL * share[-1])) + 1
+    return int(np.searchsorted(share, recall * share[-1])) + 1
 
 
 def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -84,7 +84,7 @@ def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = up
 
 
-def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
+def near_vectors(embeddings: DataFrame, least: float = 0.95, recall: float = RECALL) -> DataFrame:
     """Links of a cosine of at least ``least`` between vectors, and the groups that they connect.
 
     ``embeddings`` has ``vec_id`` and ``embedding``, all of one length.
@@ -93,7 +93,9 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     are null, zero or hold a null or non-finite component link with nothing.
     Equal vectors are compared once.  The codebooks are fitted to up to
     ``SAMPLE`` vectors, and these are compared with all others to find how many
-    cells to visit.
+    cells to visit for the share ``recall`` of all partners.  With a ``recall``
+    of 1 each vector visits all cells: no link is missed, but every vector is
+    compared with every other.  A link found counts for both of its ends.
     """
     spark = embeddings.sparkSession
     folder = new_folder(spark, "near-vectors")
@@ -131,7 +133,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
 
     partners = nodes.select("node", "vector").mapInArrow(search, "query long, cell long, n long")
     partners = partners.groupBy("query", "cell").agg(F.sum("n").alias("n")).toArrow()
-    visits = min(cells, max(LEAST_CELLS, 2 * _depth(queries, books, partners)))
+    visits = cells if recall >= 1 else min(cells, max(LEAST_CELLS, 2 * _depth(queries, books, partners, recall)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,6 +164,14 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
             key, start, n = np.array(blocks).T
             yield pa.RecordBatch.from_pydict({"cell": key // 2, "home": key % 2 == 1, "uri": [uri] * len(key), "start": start, "n": n})
 
+    def one_sided(guests: np.ndarray, hosts: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which links of guest ``a`` and host ``b`` only the guest finds, since the host does not visit its home."""
+        visitor, guest = np.unique(a, return_inverse=True)
+        host, at = np.unique(b, return_inverse=True)
+        visited = np.zeros((len(host), cells), bool)
+        np.put_along_axis(visited, _cells(hosts[host], books, visits), True, axis=1)
+        return ~visited[at, _cells(guests[visitor], books, 1)[guest, 0]]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Visitors of a cell, or vectors at home in it, against those at home: one pair of blocks at a time."""
         for batch in batches:
@@ -176,6 +186,9 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
                         links[at[i : i + 1000][: len(left)]] += near @ y["copies"][j : j + 1000]
                         a, b = np.nonzero(near)
                         _join(label, at[i + a], at[len(x) + j + b])
+                        if len(a) and not pair["home"]:
+                            away = one_sided(left, y["vector"][j : j + 1000], a, b)
+                            np.add.at(links, at[len(x) + j + b[away]], x["copies"][i + a[away]])
                 told = (links > 0) | (label != np.arange(len(node)))
                 yield pa.RecordBatch.from_pydict({"node": node[told], "links": links[told], "hub": node[label[told]]})
 
@@ -184,7 +197,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     placed = placed.repartitionByRange("cell", "node").sortWithinPartitions("cell", "home")
     blocks = stored(placed.mapInArrow(save, "cell long, home boolean, uri string, start long, n long"), "places")
     homes = blocks.where("home").select("cell", *(F.col(c).alias(f"to_{c}") for c in ("uri", "start", "n")))
-    pairs = blocks.drop("home").join(homes, "cell")
+    pairs = blocks.join(homes, "cell")
     work = pairs.agg(F.sum(F.col("n").cast("double") * F.col("to_n"))).first()[0]
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(work / most**2))
     found = stored(pairs.repartition(tasks, "uri", "start", "to_uri", "to_start").mapInArrow(compare, "node long, links long, hub long"), "found")

@@ -118,6 +118,23 @@ def test_rare_pairs_are_found_among_many_single_vectors(spark):
     assert [r.n_links for r in found] == ((unit @ unit.T >= 0.8).sum(1) - 1).tolist()
 
 
+@pytest.mark.parametrize("recall", [0.5, 1])
+def test_links_count_at_both_ends_and_all_are_found_on_request(spark, monkeypatch, recall):
+    monkeypatch.setattr(vectors, "LEAST_CELLS", 1)
+    monkeypatch.setattr(vectors, "CODES", 6)
+    draw = np.random.default_rng(4)
+    x = draw.normal(size=(400, 8))
+    x = np.concatenate([x, x + 0.25 * draw.normal(size=x.shape), x[:50]])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.97
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = np.array([r.n_links for r in vectors.near_vectors(rows, 0.97, recall).orderBy("vec_id").collect()])
+    expected = near.sum(1) - 1
+    assert (found <= expected).all() and (recall < 1 or (found == expected).all())
+    couples = [(a, b) for a, b in np.argwhere(near) if a < b and expected[a] == expected[b] == 1]
+    assert len(couples) > 50 and all(found[a] == found[b] for a, b in couples)
+
+
 def test_a_busy_cell_is_compared_in_bounded_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK_BYTES", 10_000)
     read = vectors.read_part
