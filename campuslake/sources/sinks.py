@@ -199,12 +199,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     """Default home of a published table: under the session's warehouse folder.
 
     Spark's own default for that folder is on the driver's disk, which a
-    cluster's executors don't share, so there the setting is required.
+    cluster's executors don't share.  There, tables lie under ``tables`` in
+    the shared checkpoint folder instead.
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     unset = base.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse")
     if unset and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.sql.warehouse.dir to a shared folder for this job")
+        base = f"{checkpoint_root(spark)}/tables"
     return f"{base}/{name}"
 
 
