@@ -35,6 +35,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
 @pytest.mark.parametrize(("job", "rows"), [
     ("census_report_changes", 0),
     ("college_reports_refresh", 4),
+    ("college_catalogue", 13),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
