@@ -38,6 +38,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
     ("college_catalogue", 13),
     ("enrolment_change_stream", 9),
     ("enrolment_current_state", 9),
+    ("enrolment_history", 9),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
