@@ -40,6 +40,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
     ("enrolment_current_state", 9),
     ("enrolment_history", 9),
     ("enrolment_quarantine", 1),
+    ("learners_on_site", 1),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
