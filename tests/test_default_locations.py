@@ -41,6 +41,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
     ("enrolment_history", 9),
     ("enrolment_quarantine", 1),
     ("learners_on_site", 1),
+    ("live_module_headcount_stream", 3),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
