@@ -42,6 +42,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
     ("enrolment_quarantine", 1),
     ("learners_on_site", 1),
     ("live_module_headcount_stream", 3),
+    ("published_version_prune", 2),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
