@@ -44,6 +44,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
     ("live_module_headcount_stream", 3),
     ("published_version_prune", 2),
     ("staff_week_timetable", 1),
+    ("teacher_activity_levels", 1),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
