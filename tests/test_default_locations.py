@@ -46,6 +46,7 @@ def test_tables_lie_in_the_shared_folder(cluster):
     ("staff_week_timetable", 1),
     ("teacher_activity_levels", 1),
     ("teacher_timetable_refresh", 20),
+    ("teacher_class_activities", 0),
 ])
 def test_job_publishes_there(cluster, root, job, rows):
     assert JOBS[job](cluster, root).count() == rows
