@@ -112,6 +112,11 @@ class Vocabulary(NamedTuple):
         length = np.fromiter(map(len, tokens), np.int64, len(tokens))
         return cls(np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(length) - length, length)
 
+    @property
+    def number(self) -> np.dtype:
+        """How ids are stored: in two bytes if they fit, since Spark hands many texts at a time to a worker."""
+        return np.dtype("<u2" if len(self.length) <= 1 << 16 else "<i4")
+
     def texts(self, ids: np.ndarray, counts: np.ndarray) -> list[bytes]:
         """The bytes that the tokens of each text stand for, ``counts`` tokens to each."""
         data = gather(self.flat, self.start, self.length, ids).tobytes()
@@ -184,23 +189,23 @@ def _load(byte_level: str, pieces: str) -> Pair:
     return Pair(_tables(tokenizer, model), Vocabulary.of(a), Vocabulary.of(b), names)
 
 
-def _pack(ids: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+def _pack(ids: np.ndarray, counts: np.ndarray, number: np.dtype) -> pa.BinaryArray:
     """One binary value for each text's ids, ``counts`` to each."""
-    ends = np.concatenate([[0], np.cumsum(4 * counts)]).astype(np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<i4"))])
+    ends = np.concatenate([[0], np.cumsum(number.itemsize * counts)]).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(number))])
 
 
-def _counts(packed: pa.BinaryArray) -> np.ndarray:
-    return np.asarray(pc.binary_length(packed), np.int64) // 4
+def _counts(packed: pa.BinaryArray, number: np.dtype) -> np.ndarray:
+    return np.asarray(pc.binary_length(packed), np.int64) // number.itemsize
 
 
-def _unpack(packed: pa.BinaryArray) -> np.ndarray:
+def _unpack(packed: pa.BinaryArray, number: np.dtype) -> np.ndarray:
     """The ids of all texts, one after another."""
-    return np.frombuffer(b"".join(packed.to_pylist()), "<i4").astype(np.int64)
+    return np.frombuffer(b"".join(packed.to_pylist()), number).astype(np.int64)
 
 
 def encode_both(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
-    """``doc_id`` and the ids ``a`` and ``b`` (32-bit numbers) of each text, with a space before it, under both tokenizers.
+    """``doc_id`` and the ids ``a`` and ``b`` (see ``Vocabulary.number``) of each text, with a space before it, under both tokenizers.
 
     Both are empty for a null or empty text, and where either tokenizer's
     tokens don't stand for exactly the text's bytes.
@@ -218,7 +223,8 @@ def encode_both(documents: DataFrame, byte_level: str, pieces: str) -> DataFrame
                 ])
                 a, b = a[np.repeat(exact, n_a)], b[np.repeat(exact, n_b)]
                 ids = batch.column("doc_id").slice(done, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, _pack(a, n_a * exact), _pack(b, n_b * exact)], ["doc_id", "a", "b"])
+                packed = _pack(a, n_a * exact, pair.a.number), _pack(b, n_b * exact, pair.b.number)
+                yield pa.RecordBatch.from_arrays([ids, *packed], ["doc_id", "a", "b"])
                 done += len(texts)
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
@@ -229,7 +235,8 @@ class Aligned:
     """Some texts' tokens under both tokenizers, one text after another."""
 
     def __init__(self, pair: Pair, a: pa.BinaryArray, b: pa.BinaryArray):
-        self.n_a, self.n_b, self.a, self.b = _counts(a), _counts(b), _unpack(a), _unpack(b)
+        self.n_a, self.a = _counts(a, pair.a.number), _unpack(a, pair.a.number)
+        self.n_b, self.b = _counts(b, pair.b.number), _unpack(b, pair.b.number)
         self.size_a, self.size_b = pair.a.length[self.a], pair.b.length[self.b]
         self.pairs_per_b = len(pair.a.length)
 
@@ -254,7 +261,7 @@ class Aligned:
 def _blocks(batches: Iterator[pa.RecordBatch], pair: Pair) -> Iterator[tuple[pa.Array, Aligned]]:
     """The encoded texts in blocks of bounded size."""
     for batch in batches:
-        tokens = np.cumsum(_counts(batch.column("a")))
+        tokens = np.cumsum(_counts(batch.column("a"), pair.a.number))
         first = 0
         while first < len(batch):
             done = tokens[first - 1] if first else 0

@@ -80,3 +80,9 @@ def test_registered_job_on_repeated_rows_and_on_none(spark, tmp_path):
     found = alignment.document_alignment(spark, str(tmp_path / "some")).orderBy("doc_id").collect()
     assert tuple(found[0]) == (None, *[0] * 7, "") and found[1] == found[2] and found[1].n_links == found[1].n_best == 2
     assert alignment.document_alignment(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_ids_are_stored_in_two_bytes(spark):
+    row = alignment.encode_both(spark.createDataFrame([(1, "the cat")], "doc_id long, text string"), A, B).first()
+    assert np.frombuffer(row.a, "<u2").tolist() == Tokenizer.from_file(A).encode(" the cat", add_special_tokens=False).ids
+    assert np.frombuffer(row.b, "<u2").tolist() == sentencepiece.SentencePieceProcessor(model_file=B).encode("the cat")
