@@ -33,8 +33,10 @@ from campuslake.llm.shingles import mix, shingles
 from campuslake.llm.stores import new_folder, read_part, write_blocks, write_file
 from campuslake.operators.graph import bipartite_components
 
-#: Shingles in more than this share of a task's documents, and in so many of them, may be frequent.
+#: Shingles in more than this share of the documents counted together, and in so many of them, may be frequent.
 FREQUENT_SHARE, FREQUENT_LEAST = 0.002, 8
+#: Documents whose shingles are counted together: as few as the share allows, since a task holds all their sets.
+COUNTED = 4_000
 #: Counters that rare shingles share to be put in order, and how many of them are added up together.
 COUNTERS, BLOCK = 1 << 24, 1 << 18
 #: Sets of more shingles have no pairs in the index.
@@ -82,13 +84,13 @@ def _nodes(documents: DataFrame, width: int) -> DataFrame:
 def _frequent(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, ascending, and their place in the order of frequency.
 
-    A shingle in more than the share of all documents exceeds it in some task,
-    so none is missed.  Their number is at most a document's mean number of
+    A shingle in more than the share of all documents exceeds it among some of
+    those counted together, so none is missed.  Their number is at most a document's mean number of
     shingles divided by the share, however large the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (rows.slice(first, COUNTED) for rows in batches for first in range(0, len(rows), COUNTED)):
             sets = list(_sets(batch, width))
             tokens, times = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
             often = times >= max(FREQUENT_LEAST, FREQUENT_SHARE * len(sets))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from campuslake.llm import byte_bpe, decontamination, near_copies, personal_data, token_files, vectors, warc
 from campuslake.llm.language import CrossParser
+from campuslake.llm.shingles import shingles
 from campuslake.llm.stores import new_folder
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -168,3 +169,10 @@ def test_captures_are_read_back_whole(spark):
 def test_language_needs_fewest_pieces():
     parser = CrossParser.learn({"x": "abab cdcd " * 40, "y": "efef ghgh " * 40})
     assert parser.predict(["abab cd", "ghgh ef", "", "12"])[0] == ["x", "y", "und", "und"]
+
+
+def test_frequent_shingles_are_found_in_small_counts(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "COUNTED", 20)
+    rows = spark.createDataFrame([(f"all have this {i}",) for i in range(100)], "text string").coalesce(1)
+    found, _ = near_copies._frequent(rows, 3)
+    assert set(shingles("all have this", 3)) <= set(found)
