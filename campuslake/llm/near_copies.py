@@ -14,13 +14,15 @@ Of entries that very many sets share, only neighbours are compared at first;
 then all sets that these links have not connected, by pairs of blocks.
 
 Documents with equal sets are one node throughout.  Since only connected
-groups are wanted, nodes already connected are not compared again.
+groups are wanted, a task does not compare nodes that it has already
+connected, and passes on groups rather than pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import lru_cache
 from uuid import uuid4
 
 import numpy as np
@@ -47,6 +49,8 @@ ENTRIES = 200_000
 BUSY = 10_000
 #: With how many sets next to it each set of a busy entry is compared at first.
 NEIGHBOURS = 4
+#: How many sets a task keeps at hand to compare them with others, and the most shingles that each of them has.
+HELD, HELD_SIZE = 5_000, 2_000
 TOKEN = np.dtype("<u8")
 #: Up to so many documents to compare, their ids are broadcast rather than shuffling the texts.
 BROADCAST_IDS = 1_000_000
@@ -219,161 +223,199 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
     return dealt.mapInArrow(shared, "entry long, node long, size long, place long")
 
 
-def _candidates(entries: DataFrame, threshold: Fraction, every: bool) -> DataFrame:
-    """Pairs of nodes that share an entry and may reach the threshold, unless they have the same ``label``.
+def _close(x: dict[str, np.ndarray], i: np.ndarray, y: dict[str, np.ndarray], j: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs of rows ``i`` of ``x`` and ``j`` of ``y``, those which size, place and bitmap let reach the threshold."""
+    total = x["size"][i] + y["size"][j]
+    least = np.ceil(total * ratio / (1 + ratio) - 1e-6)  # tokens that they must share
+    ok = np.minimum(x["size"][i] - x["place"][i], y["size"][j] - y["place"][j]) >= least
+    i, j, room = i[ok], j[ok], (total - 2 * least)[ok]
+    ok = np.bitwise_count(x["bits"][i] ^ y["bits"][j]).sum(axis=1) <= room
+    return i[ok], j[ok]
 
-    Unless ``every``, a task leaves out pairs whose labels it has joined by
-    others, and busy entries give pairs of neighbours only.  With ``every``,
-    busy entries are left to ``_busy_candidates``.
-    """
+
+def _columns(rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
+    columns = {name: rows.column(name).to_numpy() for name in rows.schema.names if name != "bits"}
+    return columns | {"bits": np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(-1, 4)}
+
+
+def _by_entry(batches: Iterator[pa.RecordBatch], reach: int | None = None) -> Iterator[dict[str, np.ndarray]]:
+    """Rows sorted by entry, all of an entry together; with ``reach`` as they come, each time with so many before them."""
+    kept = None
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([kept, rows]) if kept is not None else rows
+        entry = rows.column("entry").to_numpy()
+        cut = int(np.searchsorted(entry, entry[-1]))  # the last entry may go on
+        yield _columns(rows if reach else rows.slice(0, cut))
+        kept = rows.slice(max(len(rows) - reach, 0) if reach else cut)
+    if kept is not None and not reach:
+        yield _columns(kept)
+
+
+def _steps(entry: np.ndarray, reach: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows with the same entry: each row with the next, then with the one after that, and so on."""
+    at, step = np.arange(len(entry)), 0
+    while len(at) and step != reach:
+        step += 1
+        at = at[at + step < len(entry)]
+        at = at[entry[at] == entry[at + step]]
+        yield at, at + step
+
+
+def _partnered(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` that shares an entry with another which it may be linked with."""
     ratio = float(threshold)
 
-    def pair(batches: Iterator[pa.RecordBatch], reach: int | None = None) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_entry(batches):
+            found = np.zeros(len(rows["entry"]), bool)
+            for a, b in _steps(rows["entry"]):
+                new = ~(found[a] & found[b])
+                a, b = _close(rows, a[new], rows, b[new], ratio)
+                found[a] = found[b] = True
+            yield pa.RecordBatch.from_pydict({"node": np.unique(rows["node"][found])})
 
-        def root(x: int) -> int:
-            while (up := parent.get(x, x)) != x:
-                parent[x] = x = parent.get(up, up)
-            return x
+    return entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(find, "node long").distinct()
 
-        def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            entry, node, size, place, label = (
-                rows.column(c).to_numpy() for c in ("entry", "node", "size", "place", "label")
-            )
-            bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(-1, 4)
-            at, step, found = np.arange(len(entry)), 0, set()
-            while len(at) and step != reach:  # each row with the one so many steps behind it
-                step += 1
-                at = at[at + step < len(entry)]
-                at = at[entry[at] == entry[at + step]]
-                to = at + step
-                total = size[at] + size[to]
-                least = np.ceil(total * ratio / (1 + ratio) - 1e-6)  # tokens that they must share
-                ok = (label[at] != label[to]) & (np.minimum(size[at] - place[at], size[to] - place[to]) >= least)
-                a, b, room = at[ok], to[ok], (total - 2 * least)[ok]
-                close = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1) <= room
-                for x, y, p, q in zip(*(c.tolist() for c in (node[a[close]], node[b[close]], label[a[close]], label[b[close]]))):
-                    if not every:
-                        p, q = root(p), root(q)
-                        if p == q:
-                            continue
-                        parent[max(p, q)] = min(p, q)
-                    found.add((min(x, y), max(x, y)))
-            if found:
-                a, b = zip(*found)
-                yield pa.RecordBatch.from_pydict({"a": a, "b": b})
-
-        kept = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([kept, rows]) if kept is not None else rows
-            if reach:
-                yield from compare(rows)
-                kept = rows.slice(max(len(rows) - reach, 0))
-                continue
-            last = rows.column("entry").to_numpy()
-            cut = int(np.searchsorted(last, last[-1])) if len(last) else 0  # the last entry may go on
-            yield from compare(rows.slice(0, cut))
-            kept = rows.slice(cut)
-        if kept is not None and not reach:
-            yield from compare(kept)
-
-    few, busy = entries.where(F.col("n") <= BUSY), entries.where(F.col("n") > BUSY)
-    pairs = few.repartition("entry").sortWithinPartitions("entry").mapInArrow(pair, "a long, b long")
-    if not every and not busy.isEmpty():
+
+class _Groups:
+    """Labels that a task has joined, since it found sets under them whose similarity reaches the threshold.
+
+    Sets are read from their files in ``folder`` and compared at once, unless
+    their labels are joined already.  So what a task passes on grows with the
+    number of sets, not of similar pairs.
+    """
+
+    def __init__(self, folder: str, threshold: Fraction):
+        self.parent: dict[int, int] = {}
+        self.folder, self.threshold = folder, threshold
+        self.held = lru_cache(HELD)(self.read)
+
+    def read(self, file: int, start: int, size: int) -> np.ndarray:
+        return np.asarray(read_part(f"{self.folder}/{file}", TOKEN, start, size))
+
+    def root(self, x: int) -> int:
+        while (up := self.parent.get(x, x)) != x:
+            self.parent[x] = x = self.parent.get(up, up)
+        return x
+
+    def roots(self, labels: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(self.root, labels.tolist()), np.int64, len(labels)) if self.parent else labels
+
+    def _linked(self, *places: tuple[int, int, int]) -> bool:
+        both = np.concatenate([self.held(*place) if place[-1] <= HELD_SIZE else self.read(*place) for place in places])
+        both.sort(kind="stable")
+        shared = int(np.count_nonzero(both[1:] == both[:-1]))
+        return shared * self.threshold.denominator >= self.threshold.numerator * (len(both) - shared)
+
+    def compare(self, x: dict[str, np.ndarray], i: np.ndarray, y: dict[str, np.ndarray], j: np.ndarray) -> None:
+        """Join the labels of those of the pairs of rows ``i`` of ``x`` and ``j`` of ``y`` that are linked."""
+        a, b = (zip(*(rows[c][at].tolist() for c in ("label", "file", "start", "size"))) for rows, at in ((x, i), (y, j)))
+        for (p, *one), (q, *other) in zip(a, b):
+            p, q = self.root(p), self.root(q)
+            if p != q and self._linked(one, other):
+                self.parent[max(p, q)] = self.parent[min(p, q)] = min(p, q)
+
+    def members(self) -> pa.RecordBatch:
+        """Each joined label as ``node``, with the smallest of its group as ``hub``."""
+        node = np.fromiter(self.parent, np.int64, len(self.parent))
+        return pa.RecordBatch.from_pydict({"node": node, "hub": self.roots(node)})
+
+
+def _links(entries: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
+    """Groups ``(node, hub)`` of linked nodes among those that share an entry; of busy entries, among neighbours only.
+
+    Groups of different tasks may overlap.
+    """
+    ratio = float(threshold)
+
+    def link(batches: Iterator[pa.RecordBatch], reach: int | None = None) -> Iterator[pa.RecordBatch]:
+        groups = _Groups(folder, threshold)
+        for rows in _by_entry(batches, reach):
+            for step, (a, b) in enumerate(_steps(rows["entry"], reach)):
+                if step & (step - 1) == 0:  # now and then
+                    label = groups.roots(rows["label"])
+                new = label[a] != label[b]
+                a, b = _close(rows, a[new], rows, b[new], ratio)
+                groups.compare(rows, a, rows, b)
+        yield groups.members()
+
+    few, busy = entries.where("not busy"), entries.where("busy")
+    links = few.repartition("entry").sortWithinPartitions("entry").mapInArrow(link, "node long, hub long")
+    if not busy.isEmpty():
         dealt = busy.repartitionByRange("entry", "node").sortWithinPartitions("entry", "node")
-        pairs = pairs.union(dealt.mapInArrow(lambda batches: pair(batches, NEIGHBOURS), "a long, b long"))
-    return pairs.distinct()
+        links = links.union(dealt.mapInArrow(lambda batches: link(batches, NEIGHBOURS), "node long, hub long"))
+    return links.distinct()
 
 
-def _busy_candidates(entries: DataFrame, threshold: Fraction, folder: str) -> DataFrame:
-    """What ``_candidates`` gives for other entries, for busy ones.
+def _busy_links(entries: DataFrame, threshold: Fraction, folder: str, blocks_folder: str) -> DataFrame:
+    """What ``_links`` gives for other entries, for busy ones, with labels as nodes.
 
     Sets stand in blocks by ``label``, and pairs of blocks with one and the
-    same label are left out.  ``folder`` takes the blocks.
+    same label are left out.  ``blocks_folder`` takes the blocks.
     """
     ratio, most, spark = float(threshold), BUSY, entries.sparkSession
-    row = np.dtype([("node", "<i8"), ("size", "<i8"), ("place", "<i8"), ("label", "<i8"), ("bits", "<u8", (4,))])
+    numbers = ["size", "place", "label", "file", "start"]
+    row = np.dtype([*((name, "<i8") for name in numbers), ("bits", "<u8", (4,))])
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for batch in filter(len, batches):
-                rows = np.empty(len(batch), row)
-                for name in ("node", "size", "place", "label"):
-                    rows[name] = batch.column(name)
-                rows["bits"] = np.frombuffer(b"".join(batch.column("bits").to_pylist()), np.uint64).reshape(-1, 4)
-                yield batch.column("entry").to_numpy(), rows
-
-        uri, blocks = write_blocks(f"{folder}/blocks", parts(), most)
+            for columns in map(_columns, filter(len, batches)):
+                rows = np.empty(len(columns["entry"]), row)
+                for name in row.names:
+                    rows[name] = columns[name]
+                yield columns["entry"], rows
+
+        uri, blocks = write_blocks(f"{blocks_folder}/blocks", parts(), most)
         if blocks:
             entry, start, n = np.array(blocks).T
             low, high = ([int(read_part(uri, row, int(i), 1)["label"][0]) for i in at] for at in (start, start + n - 1))
             yield pa.RecordBatch.from_pydict({"entry": entry, "uri": [uri] * len(entry), "start": start, "n": n, "low": low, "high": high})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = _Groups(folder, threshold)
         for batch in batches:
             for blocks in batch.to_pylist():
                 x, y = (read_part(blocks[f"{to}uri"], row, blocks[f"{to}start"], blocks[f"{to}n"]) for to in ("", "to_"))
                 for i in range(0, len(x), 1000):
                     for j in range(0, len(y), 1000):
                         a, b = x[i : i + 1000], y[j : j + 1000]
-                        total = a["size"][:, None] + b["size"]
-                        least = np.ceil(total * ratio / (1 + ratio) - 1e-6)
-                        rest = np.minimum((a["size"] - a["place"])[:, None], b["size"] - b["place"])
-                        p, q = np.nonzero((a["label"][:, None] != b["label"]) & (rest >= least))
-                        close = np.bitwise_count(a["bits"][p] ^ b["bits"][q]).sum(axis=1) <= (total - 2 * least)[p, q]
-                        p, q = a["node"][p[close]], b["node"][q[close]]
-                        yield pa.RecordBatch.from_pydict({"a": np.minimum(p, q), "b": np.maximum(p, q)})
-
-    dealt = entries.where(F.col("n") > BUSY).select("entry", "node", "size", "place", "label", "bits")
-    dealt = dealt.repartitionByRange("entry", "label", "node").sortWithinPartitions("entry", "label")
+                        p, q = np.nonzero(groups.roots(a["label"])[:, None] != groups.roots(b["label"]))
+                        p, q = _close(a, p, b, q, ratio)
+                        groups.compare(a, p, b, q)
+        yield groups.members()
+
+    dealt = entries.where("busy").select("entry", *numbers, "bits", "node")
+    dealt = dealt.repartitionByRange("entry", "label", "node").drop("node").sortWithinPartitions("entry", "label")
     schema = "entry long, uri string, start long, n long, low long, high long"
-    dealt.mapInArrow(save, schema).write.parquet(f"{folder}/places")
-    blocks = spark.read.schema(schema).parquet(f"{folder}/places")
+    dealt.mapInArrow(save, schema).write.parquet(f"{blocks_folder}/places")
+    blocks = spark.read.schema(schema).parquet(f"{blocks_folder}/places")
     others = blocks.select("entry", *(F.col(c).alias(f"to_{c}") for c in blocks.columns[1:]))
     pairs = blocks.join(others, "entry").where("struct(uri, start) <= struct(to_uri, to_start)")
     pairs = pairs.where("low != high or to_low != to_high or low != to_low")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), pairs.count() // 20)
-    return pairs.repartition(tasks, "uri", "start", "to_uri", "to_start").mapInArrow(compare, "a long, b long").distinct()
+    return pairs.repartition(tasks, "uri", "start", "to_uri", "to_start").mapInArrow(compare, "node long, hub long").distinct()
 
 
 def _store_sets(documents: DataFrame, width: int, folder: str) -> DataFrame:
-    """Write the sets of ``documents`` to files in ``folder`` and tell where each ``node`` has its ``n`` tokens."""
+    """Write the sets of ``documents`` to files in ``folder`` and tell in which ``file`` each ``node`` starts, and where."""
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uri, rows = f"{folder}/{uuid4().hex}", []
+        file, rows = uuid4().int >> 65, []
 
         def chunks() -> Iterator[bytes]:
             start = 0
             for batch in batches:
                 for tokens in filter(len, _sets(batch, width)):
-                    rows.append({"node": _node(tokens), "uri": uri, "start": start, "n": len(tokens)})
+                    rows.append({"node": _node(tokens), "file": file, "start": start})
                     start += len(tokens)
                     yield tokens.tobytes()
 
-        write_file(uri, chunks())
+        write_file(f"{folder}/{file}", chunks())
         for i in range(0, len(rows), 10_000):
             yield pa.RecordBatch.from_pylist(rows[i : i + 10_000])
 
-    return documents.select("text").mapInArrow(save, "node long, uri string, start long, n long").dropDuplicates(["node"])
-
-
-def _links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs whose sets, which tasks read from their files, reach the threshold."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for row in batch.select(["x", "y"]).to_pylist():
-                both = np.concatenate([read_part(side["uri"], TOKEN, side["start"], side["n"]) for side in row.values()])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(shared * threshold.denominator >= threshold.numerator * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    for end, side in (("a", "x"), ("b", "y")):
-        pairs = pairs.join(sets.select(F.col("node").alias(end), F.struct("uri", "start", "n").alias(side)), end)
-    return pairs.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    return documents.select("text").mapInArrow(save, "node long, file long, start long").dropDuplicates(["node"])
 
 
 def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") -> DataFrame:
@@ -399,32 +441,26 @@ def near_copies(documents: DataFrame, width: int = 5, threshold: str = "0.8") ->
     nodes = stored(nodes, "distinct")
 
     entries = stored(_shared_entries(_entries(documents, width, threshold)), "entries")
-    counts = entries.groupBy("entry").agg(F.count("*").alias("n"))
-    entries = stored(entries.join(counts, "entry").join(nodes.select("node", "bits"), "node"), "shared")
+    busy = entries.groupBy("entry").count().where(F.col("count") > BUSY).select("entry", F.lit(True).alias("busy"))
+    entries = entries.join(F.broadcast(busy), "entry", "left").withColumn("busy", F.col("busy").isNotNull())
+    entries = stored(entries.join(nodes.select("node", "bits"), "node"), "shared")
 
-    pairs = stored(_candidates(entries.withColumn("label", F.col("node")), threshold, False), "pairs-0")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(entries.where(F.col("n") > BUSY).select("node"))
-    wanted = wanted.distinct().join(nodes, "node").select("node", "doc_id")
-    wanted = stored(wanted, "compared")
+    wanted = _partnered(entries.where("not busy"), threshold).union(entries.where("busy").select("node"))
+    wanted = stored(wanted.distinct().join(nodes, "node").select("node", "doc_id"), "compared")
     ids = wanted.select("doc_id").distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
 
-    sets = stored(_store_sets(documents.join(ids, "doc_id", "left_semi"), width, f"{folder}/tokens"), "sets")
+    tokens = f"{folder}/tokens"
+    sets = stored(_store_sets(documents.join(ids, "doc_id", "left_semi"), width, tokens), "sets")
+    entries = entries.join(sets, "node")
 
-    links = stored(_links(pairs, sets, threshold), "links-0")
-    labels = None
-    for attempt in (1, 2):
-        ends = links.select(F.col("a").alias("node"), F.col("a").alias("hub")).union(links.select("b", "a"))
-        labels = bipartite_components(ends, "node", "hub")
-        if attempt == 2:
-            break
+    links = stored(_links(entries.withColumn("label", F.col("node")), threshold, tokens), "links")
+    labels = bipartite_components(links, "node", "hub")
+    if not entries.where("busy").isEmpty():
         labelled = entries.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
-        more = _candidates(labelled.drop("component"), threshold, True)
-        if not entries.where(F.col("n") > BUSY).isEmpty():
-            more = more.union(_busy_candidates(labelled, threshold, f"{folder}/busy")).distinct()
-        more = more.join(pairs, ["a", "b"], "left_anti")
-        links = links.union(stored(_links(more, sets, threshold), f"links-{attempt}"))
+        more = stored(_busy_links(labelled, threshold, tokens, f"{folder}/busy"), "busy-links")
+        labels = bipartite_components(links.union(more), "node", "hub")
 
     named = nodes.join(labels, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = labels.join(named, "component").select("node", "component_id")

@@ -70,6 +70,19 @@ def test_near_copies_equal_brute_force(spark, monkeypatch, busy):
     assert sorted(map(tuple, found)) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_links_grow_with_the_number_of_sets_not_of_pairs(spark):
+    base = [f"w{i}" for i in range(100)]
+    documents = _documents(spark, [" ".join([*base[:i], "x", *base[i + 1 :]]) for i in range(0, 80, 2)])
+    folder = new_folder(spark, "test-near-copies")
+    sets = near_copies._store_sets(documents, 3, folder)
+    entries = near_copies._nodes(documents, 3).join(sets, "node").selectExpr(
+        "1L as entry", "node", "node as label", "size", "0L as place", "bits", "file", "start", "false as busy"
+    )
+    links = near_copies._links(entries, Fraction("0.8"), folder).collect()  # all 780 pairs are similar
+    assert len(links) == 40 and len({link.hub for link in links}) == 1
+    assert near_copies._links(entries, Fraction("0.99"), folder).count() == 0
+
+
 def test_long_near_copies_make_few_index_entries(spark):
     draw = random.Random(4)
     base = [f"w{i}" for i in range(2000)]
