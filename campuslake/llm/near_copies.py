@@ -20,6 +20,7 @@ connected, and passes on groups rather than pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache
@@ -95,10 +96,12 @@ def _frequent(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (rows.slice(first, COUNTED) for rows in batches for first in range(0, len(rows), COUNTED)):
-            sets = list(_sets(batch, width))
-            tokens, times = np.unique(np.concatenate([*sets, np.empty(0, np.uint64)]), return_counts=True)
-            often = times >= max(FREQUENT_LEAST, FREQUENT_SHARE * len(sets))
-            yield pa.RecordBatch.from_pydict({"token": tokens[often].view(np.int64), "times": times[often]})
+            tokens = np.concatenate([*_sets(batch, width), np.empty(0, np.uint64)])
+            tokens.sort()
+            more = max(FREQUENT_LEAST, math.ceil(FREQUENT_SHARE * len(batch))) - 1  # so many equal ones follow a frequent shingle's first
+            first = tokens[: max(len(tokens) - more, 0)]
+            often, times = np.unique(first[first == tokens[more:]], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"token": often.view(np.int64), "times": times + more})
 
     rows = documents.count()
     found = (documents.select("text").mapInArrow(count, "token long, times long").groupBy("token")

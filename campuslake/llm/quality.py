@@ -91,21 +91,13 @@ def fit(labelled: DataFrame, shrinkage: float = SHRINKAGE) -> Discriminant:
     mean; with no rows at all every score is one half.
     """
     d = len(STATISTICS)
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, d + 1, d + 1))
-        for batch in batches:
-            x = np.asarray(batch.column("statistics").flatten()).reshape(-1, d)
-            x, y = np.column_stack([np.ones(len(x)), x]), np.asarray(batch.column("quality"))
-            for label in (0, 1):
-                total[label] += x[y == label].T @ x[y == label]
-        yield pa.RecordBatch.from_pydict({"cell": np.arange(total.size), "value": total.ravel()})
-
-    rows = labelled.where("quality in (0, 1)").select("statistics", F.col("quality").cast("int"))
-    total = np.zeros(2 * (d + 1) ** 2)
-    for row in rows.mapInArrow(moments, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).collect():
-        total[row.cell] = row.value
-    total = total.reshape(2, d + 1, d + 1)
+    x = [F.lit(1.0), *(F.col("statistics")[i] for i in range(d))]
+    cells = [(i, j) for i in range(d + 1) for j in range(i + 1)]
+    total = np.zeros((2, d + 1, d + 1))
+    classes = labelled.where("quality in (0, 1)").groupBy(F.col("quality").cast("int").alias("quality"))
+    for label, *sums in classes.agg(*(F.sum(x[i] * x[j]) for i, j in cells)).collect():
+        for (i, j), value in zip(cells, sums):
+            total[label, i, j] = total[label, j, i] = value
     both = total.sum(axis=0)
     means, inverses, prior = [], [], []
     for own in total:
@@ -131,6 +123,18 @@ def quality_score(stats: Column, model: Discriminant) -> Column:
     return score(stats)
 
 
+def text_score(text: Column, model: Discriminant) -> Column:
+    """Score of whole texts, measured and scored by one worker rather than by two that each take memory."""
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = [statistics(text) for group in groups_of(batch) for text in group]
+            yield pa.array(model.probability(np.array(rows, np.float64).reshape(-1, len(STATISTICS))))
+
+    return score(text)
+
+
 def labelled_statistics(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics of the documents whose fold is for learning, with their labels."""
     labels = labels.where(~held_out("doc_id", 4)).select("doc_id", "quality")

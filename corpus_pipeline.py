@@ -21,8 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     checkpoint_root(spark)
     measured = docs.select("doc_id", quality.text_statistics(F.col("text")).alias("statistics"))
     model = quality.fit(quality.labelled_statistics(measured, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    score = quality.quality_score(quality.text_statistics(F.col("text")), model)
-    return docs.where(score >= quality.THRESHOLD)
+    return docs.where(quality.text_score(F.col("text"), model) >= quality.THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
