@@ -124,7 +124,7 @@ def quality_score(stats: Column, model: Discriminant) -> Column:
 
 
 def text_score(text: Column, model: Discriminant) -> Column:
-    """Score of whole texts, measured and scored by one worker rather than by two that each take memory."""
+    """Score of whole texts, as ``quality_score`` gives it for their statistics."""
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
