@@ -28,7 +28,7 @@ def load_extract(spark: SparkSession, root: str, database: str) -> None:
     """Load every input of ``root``, or none if the columns or types of any differ from the declared ones."""
     tables = Tables(spark, root, strict=True)
     frames = {name: tables[name] for name in SCHEMAS}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{table_location(spark, f'{database}.db')}'")
     for name, df in frames.items():
         load_table(df, database, name)
     columns = ", ".join(SCHEMAS["enrolments"].names)

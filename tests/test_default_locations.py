@@ -7,6 +7,7 @@ import os
 import pytest
 
 from campuslake.jobs import JOBS
+from campuslake.plans.catalogue import college_catalogue
 from campuslake.sources.sinks import checkpoint_root, table_location
 from tests.builders import T
 from tests.test_published_tables import college
@@ -32,6 +33,12 @@ def test_tables_lie_in_the_shared_folder(cluster):
     assert table_location(cluster, "some/table") == f"{checkpoint_root(cluster)}/tables/some/table"
 
 
+def test_database_lies_in_the_shared_folder(cluster, root):
+    college_catalogue(cluster, root, "shared_college")
+    folder = cluster.catalog.getDatabase("shared_college").locationUri
+    assert folder.removeprefix("file:") == f"{checkpoint_root(cluster)}/tables/shared_college.db".removeprefix("file:")
+
+
 @pytest.mark.parametrize(("job", "rows"), [
     ("census_report_changes", 0),
     ("college_reports_refresh", 4),
